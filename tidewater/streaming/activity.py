@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tidewater.streaming.runner import drain, read_batches, read_latest_batch, to_batch_folders, to_files
+from tidewater.streaming.runner import (SAME_BATCH_WATERMARK, drain, read_batches, read_latest_batch,
+                                        session_settings, to_batch_folders, to_files)
 
 READING_SCHEMA = StructType([
     StructField("Index", LongType()), StructField("Arrival_Time", LongType()),
@@ -101,14 +102,20 @@ def dedup_user_counts(readings: DataFrame, delay: str = "5 seconds") -> DataFram
 # ---------------------------------------------------------------- runners
 
 def run_append(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Drain an append-mode query into Parquet files and read them."""
-    drain(to_files(stream, out), checkpoint)
+    """Drain an append-mode query into Parquet files and read them.
+
+    Watermarked queries judge late rows against the watermark reached
+    before each batch (see ``SAME_BATCH_WATERMARK``).
+    """
+    with session_settings(stream.sparkSession, SAME_BATCH_WATERMARK):
+        drain(to_files(stream, out), checkpoint)
     return stream.sparkSession.read.parquet(out)
 
 
 def run_complete(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drain a complete-mode query; return the result after the last batch."""
-    drain(to_batch_folders(stream, out, "complete"), checkpoint)
+    with session_settings(stream.sparkSession, SAME_BATCH_WATERMARK):
+        drain(to_batch_folders(stream, out, "complete"), checkpoint)
     return read_latest_batch(stream.sparkSession, out)
 
 

@@ -9,12 +9,39 @@ batch idempotent, and readers only see batches whose write committed.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_COLUMN = "batch_id"
 
+# Late rows are judged against the watermark of the batch before (the one
+# eviction uses), not one batch further back as chained stateful operators
+# require.  Used by queries with a single watermarked state.
+SAME_BATCH_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply session settings for the duration of a block, then restore them.
+
+    A streaming query copies the session settings when it starts, so
+    starting (and draining) it inside the block is enough.
+    """
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
 
 def drain(writer: DataStreamWriter, checkpoint: str, processing_time: str | None = None,
           query_name: str | None = None) -> None:
