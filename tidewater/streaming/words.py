@@ -34,8 +34,13 @@ def running_word_count(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def word_count_per_batch(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         files_per_trigger: int | None = 1) -> DataFrame:
-    """Counts per landed batch of lines; state never carries between batches."""
+                         files_per_trigger: int | None = 10) -> DataFrame:
+    """Counts per landed batch of lines; state never carries between batches.
+
+    Each micro-batch is counted on its own, grouped by the landed file it
+    came from, so the counts are per arrival batch however many files a
+    trigger takes.
+    """
     lines = line_stream(spark, landing, files_per_trigger)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
