@@ -49,20 +49,26 @@ def with_json_fields(df: DataFrame, payload: Column, fields, object_flag: str |
 
     ``object_flag`` names an optional boolean column telling whether the
     payload was a single JSON object at all.
+
+    The decoded values leave through a one-row ``inline`` generator.  A
+    later filter on them (``status = 'valid'``, ``emp_id IS NOT NULL``)
+    then stays above the decoding instead of being pushed below it with
+    the parse inlined once per field reference, so each payload is parsed
+    exactly once.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f', "{_MARKER}"]')))
-    df = df.withColumn("__wrapped", wrapped)
     is_object = F.expr(
         f"coalesce(try_variant_get(__wrapped, '$[1]', 'string') = '{_MARKER}' "
         f"AND variant_get(__wrapped, '$[2]') IS NULL "
         f"AND schema_of_variant(variant_get(__wrapped, '$[0]')) LIKE 'OBJECT%', false)")
-    df = df.withColumn("__is_object", is_object)
-    df = df.withColumn("__object", F.expr("CASE WHEN __is_object THEN variant_get(__wrapped, '$[0]') END"))
-    df = df.select(*[c for c in df.columns if c not in ("__wrapped",)],
-                   *[F.expr(_field_expr("__object", n, t)).alias(n) for n, t in fields])
-    if object_flag:
-        df = df.withColumnRenamed("__is_object", object_flag)
-    return df.drop("__object", "__is_object")
+    flag = object_flag or "__is_object"
+    keep = list(df.columns)
+    staged = (df.withColumn("__wrapped", wrapped)
+              .withColumn(flag, is_object)
+              .withColumn("__object", F.expr(f"CASE WHEN `{flag}` THEN variant_get(__wrapped, '$[0]') END")))
+    values = F.struct(F.col(flag), *[F.expr(_field_expr("__object", n, t)).alias(n) for n, t in fields])
+    out = staged.select(*keep, F.inline(F.array(values)))
+    return out if object_flag else out.drop(flag)
 
 
 def decode_orders(messages: DataFrame, keep=("partition", "offset"), object_flag: str | None = None) -> DataFrame:

@@ -203,9 +203,9 @@ def run_continent_case_coverage(spark: SparkSession, folder: str, continent: str
 
 
 def run_case_reports_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    reports = read_table(spark, folder, "case_reports")
+    reports = read_table(spark, folder, "case_reports").select(*CASE_COLUMNS)
     path = fresh_path(spark, "case-reports-by-date")
-    convert_to_partitioned_parquet(reports, path)
+    files.write_partitioned(reports, path, ["date"])
     # A second conversion replaces the first one entirely.
     return convert_to_partitioned_parquet(reports, path)
 

@@ -43,14 +43,14 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for checkpoints, changelogs and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, a private folder is created and registered.
+    Only when neither is set (a local session), a private folder is created
+    and registered as the context's checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
