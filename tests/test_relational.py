@@ -157,3 +157,14 @@ def test_write_if_nonempty(spark):
     assert files.write_if_nonempty(spark.range(0), wrote.append) is False
     assert files.write_if_nonempty(spark.range(2), lambda df: wrote.append(df.count())) is True
     assert wrote == [2]
+
+
+def test_unique_dimension_outer_joins_match_plain_joins(spark):
+    from tidewater.operators.relational import join_unique_dimension
+
+    purchases, customers, _ = star(spark)
+    for how in ("inner", "left", "right", "full"):
+        plain = join_keep_keys(purchases, customers, "customer_id", "customer_id", how, "p_id", "c_id")
+        rewritten = join_unique_dimension(purchases, customers, "customer_id", "customer_id", how, "p_id", "c_id")
+        assert rewritten.columns == plain.columns
+        assert sorted(map(tuple, rewritten.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

@@ -41,3 +41,27 @@ def ranked_top(df: DataFrame, n: int, order: list[Column], rank_name: str = "ran
     """
     top = df.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank_name), *df.columns)
+
+
+def join_unique_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str,
+                          fact_key_as: str, dim_key_as: str) -> DataFrame:
+    """Equi-join a fact table to a dimension whose key is unique, keeping both keys.
+
+    ``inner`` and ``left`` are plain joins, which adaptive execution can split
+    when one fact key is very common.  ``right`` and ``full`` outer joins
+    cannot split the fact side, so they are written as the inner (or left)
+    join plus the dimension rows that no fact matches; those come from an
+    anti-join against the *distinct* fact keys, which a hot key cannot skew.
+    Relies on the dimension key being unique.
+    """
+    how = {"outer": "full", "fullouter": "full", "full_outer": "full", "right_outer": "right",
+           "left_outer": "left"}.get(how, how)
+    if how not in ("right", "full"):
+        return join_keep_keys(fact, dim, fact_key, dim_key, how, fact_key_as, dim_key_as)
+    matched = join_keep_keys(fact, dim, fact_key, dim_key, "inner" if how == "right" else "left",
+                             fact_key_as, dim_key_as)
+    fact_keys = fact.select(F.col(fact_key).alias(dim_key)).where(F.col(dim_key).isNotNull()).distinct()
+    unmatched = dim.join(fact_keys, dim_key, "left_anti").withColumnRenamed(dim_key, dim_key_as)
+    fact_cols = [F.lit(None).cast(f.dataType).alias(fact_key_as if f.name == fact_key else f.name)
+                 for f in fact.schema.fields]
+    return matched.unionByName(unmatched.select(*fact_cols, *unmatched.columns))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tidewater.operators.relational import bounded_broadcast, join_keep_keys, ranked_top
+from tidewater.operators.relational import bounded_broadcast, join_unique_dimension, ranked_top
 from tidewater.plans import read_table
 from tidewater.session import fresh_path
 from tidewater.sources import files
@@ -96,9 +96,13 @@ UNION ALL SELECT * FROM shop_customers WHERE customer_id % 5 = 0
 
 
 def purchases_with_customers(purchases: DataFrame, customers: DataFrame, how: str) -> DataFrame:
-    """Equi-join purchases to customers keeping both keys (``p_`` and ``c_``)."""
-    joined = join_keep_keys(purchases, customers, "customer_id", "customer_id", how,
-                            "p_customer_id", "c_customer_id")
+    """Equi-join purchases to customers keeping both keys (``p_`` and ``c_``).
+
+    Customer ids are unique, which lets outer joins stay skew-safe when one
+    customer places a large share of all purchases.
+    """
+    joined = join_unique_dimension(purchases, customers, "customer_id", "customer_id", how,
+                                   "p_customer_id", "c_customer_id")
     return joined.select("order_id", "p_customer_id", "product_id", "quantity", "price",
                          "c_customer_id", "name", "email")
 
