@@ -95,3 +95,19 @@ def test_approx_distinct_customers_within_bound(spark, sf001, duck_sf001):
     exact = duck_sf001.execute("SELECT COUNT(DISTINCT CustomerID) FROM retail_lines").fetchone()[0]
     assert row.exact_customers == exact
     assert abs(row.approx_customers - exact) <= 0.05 * exact and row.within_bound
+
+
+def test_revenue_sql_form_equals_dataframe_form(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/retail_lines.parquet")
+    a = [tuple(r) for r in retail.revenue_by_country(lines).collect()]
+    b = [tuple(r) for r in retail.revenue_by_country_sql(lines).collect()]
+    assert as_bag(a) == as_bag(b)
+
+
+def test_retail_month_partitions(spark, sf001, duck_sf001):
+    back = retail.run_retail_lines_to_parquet(spark, sf001)
+    assert as_bag([tuple(r) for r in back.collect()]) == as_bag(duck_sf001.execute(retail.RETAIL_LINES_TO_PARQUET_SQL).fetchall())
+    one = back.where("year = '2024' AND month = '02'")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert one.count() > 0

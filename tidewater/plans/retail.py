@@ -55,6 +55,27 @@ def revenue_by_country(lines: DataFrame) -> DataFrame:
             .orderBy(F.col("revenue").desc_nulls_last()))
 
 
+# The same job written as Spark SQL over a temporary view of the raw lines.
+REVENUE_BY_COUNTRY_SPARK_SQL = r"""
+SELECT Country,
+       CAST(SUM(CASE WHEN q RLIKE '^[+-]?[0-9]+$' THEN try_cast(q AS DECIMAL(18,0)) END
+                * CASE WHEN p RLIKE '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$' THEN try_cast(p AS DECIMAL(18,6)) END)
+            AS DOUBLE) AS revenue
+FROM (SELECT Country,
+             regexp_replace(Quantity, '^[\\t\\n\\x0B\\f\\r ]+|[\\t\\n\\x0B\\f\\r ]+$', '') AS q,
+             regexp_replace(UnitPrice, '^[\\t\\n\\x0B\\f\\r ]+|[\\t\\n\\x0B\\f\\r ]+$', '') AS p
+      FROM {view})
+GROUP BY Country
+ORDER BY revenue DESC NULLS LAST
+"""
+
+
+def revenue_by_country_sql(lines: DataFrame, view: str = "retail_lines") -> DataFrame:
+    """:func:`revenue_by_country` as Spark SQL over a temporary view of the lines."""
+    lines.createOrReplaceTempView(view)
+    return lines.sparkSession.sql(REVENUE_BY_COUNTRY_SPARK_SQL.format(view=view))
+
+
 REVENUE_BY_COUNTRY_SQL = f"""
 SELECT Country, CAST(SUM(line_value) AS DOUBLE) AS revenue
 FROM ({_VALUED_LINES_SQL}) GROUP BY Country ORDER BY revenue DESC NULLS LAST
@@ -318,6 +339,39 @@ def run_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_by_country(read_table(spark, folder, "retail_lines"))
 
 
+def partition_by_invoice_month(lines: DataFrame, path: str) -> DataFrame:
+    """Write the raw lines as Parquet in ``year=YYYY/month=MM`` folders; read them back.
+
+    Year and month come from ``InvoiceDate`` (``M/d/yyyy H:mm``) as
+    zero-padded text; lines whose date does not parse go to the NULL
+    partition.  Every column keeps its text.  A month read filters on the
+    partition columns only, so only that month's folder is scanned.
+    """
+    from tidewater.sources import files
+
+    ts = text.us_datetime("InvoiceDate")
+    dated = lines.select(*RETAIL_COLUMNS,
+                         F.date_format(ts, "yyyy").alias("year"), F.date_format(ts, "MM").alias("month"))
+    files.write_partitioned(dated, path, ["year", "month"])
+    schema = ", ".join(f"{c} string" for c in RETAIL_COLUMNS) + ", year string, month string"
+    return files.read_partitioned(lines.sparkSession, path, schema)
+
+
+RETAIL_LINES_TO_PARQUET_SQL = f"""
+SELECT {', '.join(RETAIL_COLUMNS)},
+       CASE WHEN ts IS NOT NULL THEN strftime(ts, '%Y') END AS year,
+       CASE WHEN ts IS NOT NULL THEN strftime(ts, '%m') END AS month
+FROM (SELECT *, CASE WHEN regexp_matches(InvoiceDate, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}$')
+                     THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS ts FROM retail_lines)
+"""
+
+
+def run_retail_lines_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    from tidewater.session import fresh_path
+
+    return partition_by_invoice_month(read_table(spark, folder, "retail_lines"), fresh_path(spark, "retail-by-month"))
+
+
 def run_monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_revenue_by_country(read_table(spark, folder, "retail_lines"))
 
