@@ -105,3 +105,55 @@ def run_complete(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 def read_snapshot(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
     """Pull query: the current keyed table from a written changelog."""
     return snapshot(read_batches(spark, changelog), keys)
+
+
+CHANGE_SCHEMA = "src_partition int, src_offset bigint, department string, avg_salary double"
+_MEAN_STATE = "total bigint, n bigint"
+
+
+def _department_changes(key, frames, state):
+    """Per department and micro-batch: running mean after each message, in log order.
+
+    Holds one department's rows of one micro-batch (bounded by the
+    trigger's size limit) plus two numbers of state.
+    """
+    import pandas as pd
+
+    total, n = state.get if state.exists else (0, 0)
+    rows = pd.concat(list(frames), ignore_index=True).sort_values(["timestamp", "partition", "offset"])
+    salary = rows["salary"]
+    totals = salary.fillna(0).cumsum() + total
+    counts = salary.notna().astype("int64").cumsum() + n
+    means = (totals / counts.where(counts > 0)).astype("Float64")
+    state.update((int(totals.iloc[-1]), int(counts.iloc[-1])))
+    yield pd.DataFrame({"src_partition": rows["partition"].astype("int32"), "src_offset": rows["offset"],
+                        "department": key[0], "avg_salary": means})
+
+
+def salary_changes(messages: DataFrame) -> DataFrame:
+    """Streaming changelog: every message's department mean salary so far.
+
+    A custom stateful operator keeps (sum, count) per department across
+    micro-batches; within a batch the messages are taken in log order.
+    Input must arrive in log order across batches (a topic read in offset
+    order with one partition, or landed files in time order).
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    dec = (decode_employees(messages, keep=LOG_ORDER).where(F.col("department").isNotNull())
+           .select(*LOG_ORDER, "department", "salary"))
+    return dec.groupBy("department").applyInPandasWithState(
+        _department_changes, CHANGE_SCHEMA, _MEAN_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def drop_redeliveries(messages: DataFrame, max_delay: str = "10 minutes") -> DataFrame:
+    """Streaming: orders with redelivered copies removed, state bounded by a watermark.
+
+    A copy arriving within ``max_delay`` (by record timestamp) of the
+    newest record seen is dropped; the remembered order ids are evicted once
+    the watermark passes them.  Within one micro-batch the surviving copy is
+    any one of them; the batch job ``plans.orders.redelivery_dedup`` picks the
+    first in log order exactly.
+    """
+    dec = decode_orders(messages, keep=("timestamp", "partition", "offset")).where(F.col("order_id").isNotNull())
+    return dec.withWatermark("timestamp", max_delay).dropDuplicatesWithinWatermark(["order_id"])
