@@ -1,4 +1,4 @@
-"""Strict JSON payload decoding against a plain-Python reference decoder."""
+"""Strict JSON payload decoding against a plain-Python decoder."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def ref_decode(text, fields):
-    """Reference: one standard JSON object, each field only with its exact JSON type."""
+def python_decode(text, fields):
+    """Plain-Python decoding: one standard JSON object, each field only with its exact JSON type."""
     out = {n: None for n, _ in fields}
     if text is None:
         return out
@@ -62,12 +62,12 @@ PAYLOADS = [
 ]
 
 
-def test_orders_decode_like_reference(spark):
+def test_orders_decode_like_python(spark):
     rows = [(i, 0, None if p is None else bytearray(p.encode())) for i, p in enumerate(PAYLOADS)]
     df = spark.createDataFrame(rows, "offset bigint, partition int, value binary")
     got = {r.offset: r.asDict() for r in decode_orders(df).collect()}
     for i, p in enumerate(PAYLOADS):
-        want = ref_decode(p, ORDER_FIELDS)
+        want = python_decode(p, ORDER_FIELDS)
         have = {k: got[i][k] for k in want}
         assert have == want, (p, have, want)
 
@@ -80,10 +80,10 @@ json_scalars = st.one_of(st.none(), st.booleans(), st.integers(-2 ** 40, 2 ** 40
 @given(st.lists(st.dictionaries(st.sampled_from([n for n, _ in ORDER_FIELDS] + ["extra"]), json_scalars,
                                 max_size=7), min_size=1, max_size=20),
        st.sampled_from(["", " ", "}", "\n"]))
-def test_random_objects_decode_like_reference(spark, objs, suffix):
+def test_random_objects_decode_like_python(spark, objs, suffix):
     texts = [json.dumps(o) + suffix for o in objs]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     out = with_json_fields(df, F.col("t"), ORDER_FIELDS).collect()
     for r in out:
-        want = ref_decode(r.t, ORDER_FIELDS)
+        want = python_decode(r.t, ORDER_FIELDS)
         assert {k: r[k] for k in want} == want, r.t

@@ -15,7 +15,7 @@ from tidewater.functions import text
 EDGE = " \t\n\x0b\f\r"
 
 
-def ref_integer(s):
+def python_integer(s):
     if s is None:
         return None
     t = s.strip(EDGE)
@@ -25,7 +25,7 @@ def ref_integer(s):
     return v if -(2 ** 31) <= v < 2 ** 31 else None
 
 
-def ref_decimal(s):
+def python_decimal(s):
     if s is None:
         return None
     t = s.strip(EDGE)
@@ -43,8 +43,8 @@ def test_integer_and_decimal_cells(spark):
     rows = df.select("c", text.integer_text("c", "int").alias("i"),
                      text.decimal_text("c").alias("d")).collect()
     for r in rows:
-        assert r.i == ref_integer(r.c), r
-        want = ref_decimal(r.c)
+        assert r.i == python_integer(r.c), r
+        want = python_decimal(r.c)
         assert (r.d is None) == (want is None), r
         if want is not None:
             assert r.d == want, r
@@ -56,7 +56,7 @@ def test_integer_and_decimal_cells(spark):
 def test_integer_text_matches_reference(spark, cells):
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     for r in df.select("c", text.integer_text("c", "int").alias("i")).collect():
-        assert r.i == ref_integer(r.c)
+        assert r.i == python_integer(r.c)
 
 
 def test_counts_and_dates(spark):

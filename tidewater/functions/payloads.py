@@ -89,7 +89,7 @@ def to_json_bytes(*cols: str) -> Column:
 
 
 # --------------------------------------------------------------------------
-# The same decoding in DuckDB SQL, for reference statements over the tables.
+# The same decoding in DuckDB SQL, for statements that state results over the tables.
 
 def duckdb_decode_sql(table: str, fields, keep=("partition", "\"offset\"")) -> str:
     """SELECT of ``keep`` plus strictly decoded ``fields`` from ``table.value``."""

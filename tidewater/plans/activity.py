@@ -43,19 +43,19 @@ ACTIVITY_LABEL_COUNT_SQL = "SELECT COUNT(*) AS labels FROM (SELECT DISTINCT gt F
 def late_readings(readings: DataFrame, delay_minutes: int = 30) -> DataFrame:
     """Per landing file: rows, and rows at or behind (latest earlier event time - delay).
 
-    The reference time of a file is the largest event time of all earlier
+    The cut-off of a file is the largest event time of all earlier
     files, cut to milliseconds.  Files are few, so the running maximum runs
     over a one-row-per-file summary; the readings are then joined to it.
     """
     micros = _event_micros()
     per_file = readings.groupBy("arrival_file").agg(F.max(micros).alias("max_us"))
     earlier = Window.orderBy("arrival_file").rowsBetween(Window.unboundedPreceding, -1)
-    reference = per_file.select(
+    cutoff = per_file.select(
         "arrival_file",
         (F.floor(F.max("max_us").over(earlier) / 1000) * 1000 - F.lit(delay_minutes * 60_000_000))
         .cast("bigint").alias("limit_us"))
     late = F.coalesce(micros <= F.col("limit_us"), F.lit(False))
-    return (readings.join(reference, "arrival_file")
+    return (readings.join(cutoff, "arrival_file")
             .groupBy("arrival_file")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late")))
 

@@ -22,7 +22,7 @@ _TRIM = r"'^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$'"
 _INT = r"'^[+-]?[0-9]+$'"
 _DEC = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$'"
 
-# Per-line contribution in DuckDB SQL, used by the reference statements.
+# Per-line contribution in DuckDB SQL, shared by the statements below.
 _VALUED_LINES_SQL = f"""
   SELECT *, CAST(q AS DECIMAL(38,6)) * CAST(p AS DECIMAL(38,6)) AS line_value FROM (
     SELECT *,

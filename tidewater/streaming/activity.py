@@ -104,7 +104,7 @@ def dedup_user_counts(readings: DataFrame, delay: str = "5 seconds") -> DataFram
 def run_append(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drain an append-mode query into Parquet files and read them.
 
-    Watermarked queries judge late rows against the watermark reached
+    Watermarked queries test rows for lateness against the watermark reached
     before each batch (see ``SAME_BATCH_WATERMARK``).
     """
     with session_settings(stream.sparkSession, SAME_BATCH_WATERMARK):

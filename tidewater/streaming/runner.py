@@ -1,6 +1,6 @@
 """Run streaming queries over bounded input and keep their results on storage.
 
-Results are never collected into the driver: append-mode queries write a
+Results are never collected into the Spark driver: append-mode queries write a
 Parquet file sink (exactly-once through its metadata log), and
 update/complete-mode queries write one folder per micro-batch with
 ``foreachBatch``.  Overwriting the folder of a batch id makes a replayed
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_COLUMN = "batch_id"
 
-# Late rows are judged against the watermark of the batch before (the one
+# Late rows are tested against the watermark of the batch before (the one
 # eviction uses), not one batch further back as chained stateful operators
 # require.  Used by queries with a single watermarked state.
 SAME_BATCH_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
