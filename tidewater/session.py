@@ -43,13 +43,17 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for checkpoints, changelogs and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set (a local session), a private folder is created
-    and registered as the context's checkpoint folder.
+    Only when neither is set in a local session, a private folder is created
+    and registered as the context's checkpoint folder; a cluster session
+    without a shared folder is refused, since executors could not reach a
+    machine-local one.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="tidewater-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
