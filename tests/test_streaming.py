@@ -207,3 +207,38 @@ def test_drop_redeliveries_stream(spark):
     got = st.run_appended(st.drop_redeliveries(stream_stored_topic(spark, topic, max_files_per_trigger=1)),
                           f"{out}/o", f"{out}/c")
     assert sorted((r.order_id, r.offset) for r in got.collect()) == [("o1", 0), ("o2", 1), ("o3", 101)]
+
+
+def test_low_latency_decode_runs_continuously(spark):
+    from pyspark.sql import functions as F
+
+    # Continuous tasks hold their slot; one partition leaves slots for the checks.
+    rate = spark.readStream.format("rate").option("rowsPerSecond", 50).option("numPartitions", 1).load()
+    # Made-up order payloads derived from the rate source's counter.
+    messages = rate.select(F.lit(0).alias("partition"), F.col("value").alias("offset"),
+                           F.to_json(F.struct(F.col("value").cast("string").alias("order_id"),
+                                              F.col("value").cast("int").alias("price"))).cast("binary").alias("value"))
+    query = st.start_continuous(st.low_latency_decode(messages), fresh("continuous"), query_name="cont_orders")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.sql("SELECT count(*) FROM cont_orders").first()[0] < 20:
+            time.sleep(1)
+    finally:
+        query.stop()
+    rows = spark.sql("SELECT offset, order_id, price, furniture FROM cont_orders").collect()
+    assert len(rows) >= 20
+    assert all(r.order_id == str(r.offset) and r.price == r.offset and r.furniture is None for r in rows)
+
+
+def test_word_count_over_plain_text_files(spark):
+    landing = fresh("text")
+    stamp = time.time() - 100
+    for n, body in enumerate(["to be  or\n\nnot", "to be\t ok\n"]):
+        os.makedirs(os.path.join(landing, f"arrival_file={n}"))
+        path = os.path.join(landing, f"arrival_file={n}", "part-0.txt")
+        with open(path, "w") as fh:
+            fh.write(body)
+        os.utime(path, (stamp + n, stamp + n))
+    out = fresh("text-out")
+    got = {r.word: r["count"] for r in sw.running_word_count(spark, landing, f"{out}/o", f"{out}/c", 1, "text").collect()}
+    assert got == {"to": 2, "be": 1, "": 2, "or": 1, "not": 1, "be\t": 1, "ok": 1}

@@ -44,7 +44,8 @@ def _field_expr(obj: str, name: str, spark_type: str) -> str:
     raise ValueError(f"unsupported field type {spark_type}")
 
 
-def with_json_fields(df: DataFrame, payload: Column, fields, object_flag: str | None = None) -> DataFrame:
+def with_json_fields(df: DataFrame, payload: Column, fields, object_flag: str | None = None,
+                     barrier: bool = True) -> DataFrame:
     """Append one typed column per field decoded from the text ``payload``.
 
     ``object_flag`` names an optional boolean column telling whether the
@@ -54,7 +55,8 @@ def with_json_fields(df: DataFrame, payload: Column, fields, object_flag: str |
     later filter on them (``status = 'valid'``, ``emp_id IS NOT NULL``)
     then stays above the decoding instead of being pushed below it with
     the parse inlined once per field reference, so each payload is parsed
-    exactly once.
+    exactly once.  ``barrier=False`` gives a plain projection instead, for
+    pure pass-through decoding (continuous processing allows no generators).
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f', "{_MARKER}"]')))
     is_object = F.expr(
@@ -66,15 +68,19 @@ def with_json_fields(df: DataFrame, payload: Column, fields, object_flag: str |
     staged = (df.withColumn("__wrapped", wrapped)
               .withColumn(flag, is_object)
               .withColumn("__object", F.expr(f"CASE WHEN `{flag}` THEN variant_get(__wrapped, '$[0]') END")))
-    values = F.struct(F.col(flag), *[F.expr(_field_expr("__object", n, t)).alias(n) for n, t in fields])
-    out = staged.select(*keep, F.inline(F.array(values)))
+    decoded = [F.expr(_field_expr("__object", n, t)).alias(n) for n, t in fields]
+    if barrier:
+        out = staged.select(*keep, F.inline(F.array(F.struct(F.col(flag), *decoded))))
+    else:
+        out = staged.select(*keep, F.col(flag), *decoded)
     return out if object_flag else out.drop(flag)
 
 
-def decode_orders(messages: DataFrame, keep=("partition", "offset"), object_flag: str | None = None) -> DataFrame:
+def decode_orders(messages: DataFrame, keep=("partition", "offset"), object_flag: str | None = None,
+                  barrier: bool = True) -> DataFrame:
     """Order messages with their decoded fields beside the ``keep`` columns."""
     base = messages.select(*keep, F.col("value").cast("string").alias("__text"))
-    return with_json_fields(base, F.col("__text"), ORDER_FIELDS, object_flag).drop("__text")
+    return with_json_fields(base, F.col("__text"), ORDER_FIELDS, object_flag, barrier).drop("__text")
 
 
 def decode_employees(messages: DataFrame, keep=("partition", "offset"), object_flag: str | None = None) -> DataFrame:

@@ -46,17 +46,27 @@ def hourly_revenue(messages: DataFrame) -> DataFrame:
 
 
 def low_latency_decode(messages: DataFrame) -> DataFrame:
-    """Stateless decoding, one row per message: valid for continuous triggers."""
-    return decode_orders(messages)
+    """Stateless decoding, one row per message: a pure projection, so it also
+    runs under the continuous trigger."""
+    return decode_orders(messages, barrier=False)
 
 
-def start_continuous(decoded: DataFrame, servers: str, topic: str, checkpoint: str, interval: str = "1 second"):
-    """Publish a stateless decoded stream to Kafka with the continuous trigger."""
-    out = decoded.select(F.col("order_id").cast("binary").alias("key"),
-                         F.to_json(F.struct(*decoded.columns)).alias("value"))
-    return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("topic", topic).option("checkpointLocation", checkpoint)
-            .trigger(continuous=interval).start())
+def start_continuous(decoded: DataFrame, checkpoint: str, interval: str = "1 second",
+                     servers: str | None = None, topic: str | None = None, query_name: str | None = None):
+    """Start a stateless decoded stream with the continuous trigger.
+
+    With ``servers`` the rows are published to Kafka as keyed JSON (the
+    production path); otherwise they go to an in-memory table named
+    ``query_name``, meant for checking small samples only.
+    """
+    if servers:
+        out = decoded.select(F.col("order_id").cast("binary").alias("key"),
+                             F.to_json(F.struct(*decoded.columns)).alias("value"))
+        writer = (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                  .option("topic", topic))
+    else:
+        writer = decoded.writeStream.format("memory").queryName(query_name or "decoded_orders")
+    return writer.option("checkpointLocation", checkpoint).trigger(continuous=interval).start()
 
 
 def run_live_average_price(stream: DataFrame, out: str, checkpoint: str, interval: str = "10 seconds"):

@@ -18,17 +18,22 @@ from tidewater.streaming.runner import drain, read_batches, read_latest_batch, t
 LINE_SCHEMA = "value string, arrival_file int"
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None,
+                file_format: str = "json") -> DataFrame:
+    """Stream landed lines: JSON-lines files with a ``value`` member, or plain
+    text files (``file_format="text"``, one line per row)."""
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if file_format == "text":
+        return reader.text(landing)
     return reader.json(landing)
 
 
 def running_word_count(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                       files_per_trigger: int | None = 10) -> DataFrame:
+                       files_per_trigger: int | None = 10, file_format: str = "json") -> DataFrame:
     """Cumulative count per space-separated word; the table after the last batch."""
-    counts = word_counts(line_stream(spark, landing, files_per_trigger))
+    counts = word_counts(line_stream(spark, landing, files_per_trigger, file_format))
     drain(to_batch_folders(counts, out, "complete"), checkpoint)
     return read_latest_batch(spark, out)
 
