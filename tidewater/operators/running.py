@@ -25,9 +25,14 @@ def running_mean(df: DataFrame, key: str, value: str, order: list[str], bucket:
 
     ``bucket`` must be non-decreasing along ``order`` (for example the
     hour of the first order column), so that each bucket is a contiguous
-    stretch of the log.  NULL when no value has been seen yet.
+    stretch of the log.  NULL when no value has been seen yet.  Rows with a
+    NULL ``key`` are dropped.
+
+    The input is read twice: once for the per-bucket sums (reduced map-side
+    before the shuffle) and once for the rows, which are shuffled on
+    (key, bucket) a single time for both the join and the window.
     """
-    rows = df.withColumn("__bucket", bucket)
+    rows = df.where(F.col(key).isNotNull()).withColumn("__bucket", bucket)
     per_bucket = (rows.groupBy(key, "__bucket")
                   .agg(F.sum(value).alias("__s"), F.count(value).alias("__c")))
     before = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
