@@ -242,3 +242,16 @@ def test_word_count_over_plain_text_files(spark):
     out = fresh("text-out")
     got = {r.word: r["count"] for r in sw.running_word_count(spark, landing, f"{out}/o", f"{out}/c", 1, "text").collect()}
     assert got == {"to": 2, "be": 1, "": 2, "or": 1, "not": 1, "be\t": 1, "ok": 1}
+
+
+def test_replayed_batch_replaces_its_copy(spark):
+    from tidewater.streaming.runner import per_batch_folders, snapshot
+
+    out = fresh("changelog")
+    write = per_batch_folders(out)
+    write(spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, v int"), 0)
+    write(spark.createDataFrame([("k1", 5)], "k string, v int"), 1)
+    write(spark.createDataFrame([("k1", 5)], "k string, v int"), 1)
+    log = read_batches(spark, out)
+    assert sorted((r.batch_id, r.k, r.v) for r in log.collect()) == [(0, "k1", 1), (0, "k2", 2), (1, "k1", 5)]
+    assert sorted(map(tuple, snapshot(log, ["k"]).collect())) == [("k1", 5), ("k2", 2)]

@@ -75,9 +75,16 @@ def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
 
 
 def per_batch_folders(path: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``."""
+    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``.
+
+    Dynamic partition overwrite stages the batch's folder and moves it into
+    place when the write commits: a batch is visible only once complete, and
+    a replayed batch replaces its earlier copy instead of adding to it.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COLUMN).parquet(path))
     return write
 
 

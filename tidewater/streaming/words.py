@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.words import word_counts, word_counts_per_file
-from tidewater.streaming.runner import drain, read_batches, read_latest_batch, to_batch_folders
+from tidewater.streaming.runner import drain, per_batch_folders, read_batches, read_latest_batch, to_batch_folders
 
 LINE_SCHEMA = "value string, arrival_file int"
 
@@ -48,9 +48,10 @@ def word_count_per_batch(spark: SparkSession, landing: str, out: str, checkpoint
     """
     lines = line_stream(spark, landing, files_per_trigger)
 
+    write = per_batch_folders(out)
+
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        (word_counts_per_file(batch).write.mode("overwrite")
-         .parquet(f"{out}/batch_id={batch_id}"))
+        write(word_counts_per_file(batch), batch_id)
 
     drain(lines.writeStream.foreachBatch(count_batch), checkpoint)
     return read_batches(spark, out).drop("batch_id")
