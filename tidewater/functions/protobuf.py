@@ -21,11 +21,18 @@ pandas UDF around a small wire-format reader.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
+# Ship this module's functions to Python workers by value, so workers do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EMPLOYEE_LAYOUT = (
     (1, "emp_id", "string"),
     (2, "employee_name", "string"),

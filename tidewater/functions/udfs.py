@@ -7,10 +7,17 @@ NULL for NULL input.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+# Ship this module's functions to Python workers by value, so workers do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _code_points(s):
     return None if s is None else len(s)

@@ -10,6 +10,9 @@ grows with the number of distinct keys, as these tables require.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,10 @@ from tidewater.plans.employees import LOG_ORDER, latest_value_aggregates
 from tidewater.streaming.runner import (drain, read_batches, read_latest_batch, snapshot,
                                         to_batch_folders, to_files)
 
+# Ship this module's functions to Python workers by value, so workers do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # ---------------------------------------------------------------- orders
 
