@@ -255,3 +255,16 @@ def test_replayed_batch_replaces_its_copy(spark):
     log = read_batches(spark, out)
     assert sorted((r.batch_id, r.k, r.v) for r in log.collect()) == [(0, "k1", 1), (0, "k2", 2), (1, "k1", 5)]
     assert sorted(map(tuple, snapshot(log, ["k"]).collect())) == [("k1", 5), ("k2", 2)]
+
+
+def test_stream_results_as_sql_views(spark):
+    from tidewater.streaming.runner import expose_as_view, per_batch_folders
+
+    out = fresh("views")
+    write = per_batch_folders(out)
+    write(spark.createDataFrame([("walk", 2), ("sit", 1)], "gt string, count bigint"), 0)
+    write(spark.createDataFrame([("walk", 3), ("sit", 1)], "gt string, count bigint"), 1)
+    expose_as_view(spark, out, "label_counts")
+    assert spark.sql("SELECT count FROM label_counts WHERE gt = 'walk'").first()[0] == 3
+    expose_as_view(spark, out, "label_current", keys=["gt"])
+    assert spark.sql("SELECT count(*) FROM label_current").first()[0] == 2

@@ -121,3 +121,15 @@ def snapshot(changelog: DataFrame, keys: list[str]) -> DataFrame:
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__row")
     return changelog.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
+
+
+def expose_as_view(spark: SparkSession, path: str, name: str, keys: list[str] | None = None) -> DataFrame:
+    """Make a stream's stored result queryable in SQL as a temporary view.
+
+    Without ``keys`` the view is the newest complete-mode batch; with
+    ``keys`` it is the current snapshot of an update-mode changelog.  The
+    view reads storage, so results never have to fit in the Spark driver.
+    """
+    df = read_latest_batch(spark, path) if keys is None else snapshot(read_batches(spark, path), keys)
+    df.createOrReplaceTempView(name)
+    return df
