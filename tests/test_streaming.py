@@ -268,3 +268,15 @@ def test_stream_results_as_sql_views(spark):
     assert spark.sql("SELECT count FROM label_counts WHERE gt = 'walk'").first()[0] == 3
     expose_as_view(spark, out, "label_current", keys=["gt"])
     assert spark.sql("SELECT count(*) FROM label_current").first()[0] == 2
+
+
+def test_windows_with_rocksdb_state(spark):
+    from tidewater.streaming.runner import ROCKSDB_STATE, session_settings
+
+    landing, out = fresh("rocks"), fresh("rocks-out")
+    land_json(landing, [[reading(i, i) for i in range(5)], [reading(10 + i, 12 + i) for i in range(3)]])
+    with session_settings(spark, ROCKSDB_STATE):
+        stream = act.reading_stream(spark, landing, files_per_trigger=1)
+        drain(to_batch_folders(act.window_counts(stream, "10 minutes"), f"{out}/o", "complete"), f"{out}/c")
+    got = {r.window_start.minute: r["count"] for r in read_latest_batch(spark, f"{out}/o").collect()}
+    assert got == {0: 5, 10: 3}

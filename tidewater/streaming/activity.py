@@ -9,8 +9,8 @@ deal with.
 State: distinct-index, running counts and windows without a watermark keep
 one entry per key for the life of the query, as their results require.
 The watermarked queries (closed windows, de-duplication) drop state once
-the watermark passes it.  For very large state configure the RocksDB state
-store provider.
+the watermark passes it.  For very large state start the query inside
+``session_settings(spark, ROCKSDB_STATE)`` (see :mod:`tidewater.streaming.runner`).
 """
 
 from __future__ import annotations

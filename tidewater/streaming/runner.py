@@ -22,6 +22,14 @@ BATCH_COLUMN = "batch_id"
 # require.  Used by queries with a single watermarked state.
 SAME_BATCH_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# State kept in RocksDB on local disk instead of executor memory, with
+# changelog checkpointing: for keyed tables and windows with many keys.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
