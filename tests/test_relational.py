@@ -98,7 +98,8 @@ def test_running_mean_matches_brute_force(spark):
         key = "hot" if rng.random() < 0.6 else rng.choice(["a", "b"])
         rows.append((key, rng.choice([None, rng.randint(1, 100)]), rng.randint(0, 50), i))
     df = spark.createDataFrame(rows, "k string, v int, t int, seq int")
-    got = {r.seq: r.m for r in running_mean(df, "k", "v", ["t", "seq"], F.floor(F.col("t") / 7), "m").collect()}
+    # Few partitions for 400 rows: the hot key spans several of them.
+    got = {r.seq: r.m for r in running_mean(df, "k", "v", ["t", "seq"], "m", partitions=5).collect()}
     sums = {}
     for k, v, t, seq in sorted(rows, key=lambda r: (r[2], r[3])):
         s, c = sums.get(k, (0, 0))

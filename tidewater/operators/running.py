@@ -1,48 +1,57 @@
-"""Running aggregates in log order that stay parallel under key skew.
+"""Running aggregates in log order that stay parallel under any skew.
 
 A plain ``avg() OVER (PARTITION BY key ORDER BY ...)`` sends every row of a
 key to one task; with a handful of keys (departments, furniture types) one
-task would sort a third of the data.  Here the log is cut into time buckets:
-
-1. partial sums and counts per (key, bucket) -- a small table;
-2. totals of all earlier buckets per key -- a window over that small table;
-3. a window per (key, bucket) for the running part inside a bucket, plus
-   the carried totals from step 2.
-
-Each step's largest partition is one key's rows within one bucket.
+task would sort a third of the data, and cutting the log into time buckets
+still fails when one burst holds most of the rows.  Here the rows are
+range-partitioned on (key, log order) into evenly sized, contiguous
+stretches -- a key with many rows spans several partitions:
+
+1. the range-partitioned rows are checkpointed with their partition id, so
+   every later step sees the same stretches;
+2. sums and counts per (key, partition) -- one small row per stretch;
+3. totals of all earlier stretches of the key -- a window over that small table;
+4. a window per (partition, key) for the running part inside a stretch,
+   plus the carried totals from step 3.
+
+No step holds more than one partition's rows of one key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import shared_root
 
-def running_mean(df: DataFrame, key: str, value: str, order: list[str], bucket: Column,
-                 name: str = "running_mean") -> DataFrame:
+
+def running_mean(df: DataFrame, key: str, value: str, order: list[str], name: str = "running_mean",
+                 partitions: int | None = None) -> DataFrame:
     """Add ``name``: mean of non-NULL ``value`` over rows of the same ``key``
     up to and including this row in ``order``.
 
-    ``bucket`` must be non-decreasing along ``order`` (for example the
-    hour of the first order column), so that each bucket is a contiguous
-    stretch of the log.  NULL when no value has been seen yet.  Rows with a
-    NULL ``key`` are dropped.
-
-    The input is read twice: once for the per-bucket sums (reduced map-side
-    before the shuffle) and once for the rows, which are shuffled on
-    (key, bucket) a single time for both the join and the window.
+    ``order`` must be a total order within a key (for a log: timestamp,
+    partition, offset).  NULL when no value has been seen yet.  Rows with a
+    NULL ``key`` are dropped.  ``partitions`` sets the number of stretches
+    (default: the session's shuffle partitions).
     """
-    rows = df.where(F.col(key).isNotNull()).withColumn("__bucket", bucket)
-    per_bucket = (rows.groupBy(key, "__bucket")
-                  .agg(F.sum(value).alias("__s"), F.count(value).alias("__c")))
-    before = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(key, "__bucket",
-                                F.coalesce(F.sum("__s").over(before), F.lit(0)).alias("__s0"),
-                                F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__c0"))
-    within = (Window.partitionBy(key, "__bucket").orderBy(*order)
+    spark = df.sparkSession
+    shared_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.where(F.col(key).isNotNull())
+              .repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
+              .withColumn("__part", F.spark_partition_id())
+              .checkpoint())
+    per_part = (ranged.groupBy(key, "__part")
+                .agg(F.sum(value).alias("__s"), F.count(value).alias("__c")))
+    before = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select(key, "__part",
+                              F.coalesce(F.sum("__s").over(before), F.lit(0)).alias("__s0"),
+                              F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__c0"))
+    within = (Window.partitionBy("__part", key).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     s = F.col("__s0") + F.coalesce(F.sum(value).over(within), F.lit(0))
     c = F.col("__c0") + F.count(value).over(within)
-    joined = rows.join(carried, [key, "__bucket"], "inner")
-    return (joined.withColumn(name, F.when(c > 0, s.cast("double") / c))
-            .drop("__bucket", "__s0", "__c0"))
+    return (ranged.join(carried, [key, "__part"], "inner")
+            .withColumn(name, F.when(c > 0, s.cast("double") / c))
+            .drop("__part", "__s0", "__c0"))
