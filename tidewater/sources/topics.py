@@ -94,8 +94,10 @@ def publish_messages(messages: DataFrame, topic: str, servers: str | None = None
     """Append ``key``/``value`` messages to a topic.
 
     With ``servers`` the rows go to Kafka (at-least-once; keyed so consumers
-    can de-duplicate).  Otherwise they are appended as Parquet to
-    ``<folder>/<topic>`` with the topic columns a reader expects.
+    can de-duplicate), which assigns partitions and offsets.  Otherwise they
+    are appended as Parquet to ``<folder>/<topic>`` with ``key``, ``value``,
+    ``topic`` and the publish ``timestamp``; a stored topic has no broker to
+    number partitions and offsets, so those columns read back as NULL.
     """
     rows = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if servers:
