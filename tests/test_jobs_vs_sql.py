@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import duckdb
 import pytest
 
-from tests.conftest import as_bag
+from tests.conftest import TABLES, as_bag
 from tidewater.plans import activity, cases, employees, orders, retail, shop, streams, words
 
 JOBS = [
@@ -73,6 +76,26 @@ def test_job_matches_statement(spark, sf001, duck_sf001, job, sql):
     assert as_bag(got) == as_bag(want)
 
 
+@pytest.fixture(scope="module")
+def odd(data_root):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__.removeprefix("run_") for j, _ in JOBS])
+def test_job_matches_statement_on_odd_rows(spark, odd, job, sql):
+    folder, con = odd
+    got = [tuple(r) for r in job(spark, folder).collect()]
+    assert as_bag(got) == as_bag(con.execute(sql).fetchall())
+
+
 def test_live_average_price_matches_statement(spark, sf001, duck_sf001):
     got = [tuple(r) for r in streams.run_live_average_price(spark, sf001).collect()]
     assert as_bag(got) == as_bag(duck_sf001.execute(orders.LIVE_AVERAGE_PRICE_SQL).fetchall())
