@@ -10,7 +10,10 @@ from pyspark.sql.types import StructType
 
 
 def read_text_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Headered CSV with every column kept as text (no inference, no trimming)."""
+    """Headered CSV with every column kept as text (no inference, no trimming).
+
+    Empty cells, quoted or not, read as NULL.
+    """
     reader = (spark.read.option("header", True).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
