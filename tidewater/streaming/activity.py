@@ -108,20 +108,20 @@ def run_append(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     before each batch (see ``SAME_BATCH_WATERMARK``).
     """
     with session_settings(stream.sparkSession, SAME_BATCH_WATERMARK):
-        drain(to_files(stream, out), checkpoint)
+        drain(to_files(stream, out), checkpoint, spark=stream.sparkSession)
     return stream.sparkSession.read.parquet(out)
 
 
 def run_complete(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drain a complete-mode query; return the result after the last batch."""
     with session_settings(stream.sparkSession, SAME_BATCH_WATERMARK):
-        drain(to_batch_folders(stream, out, "complete"), checkpoint)
+        drain(to_batch_folders(stream, out, "complete"), checkpoint, spark=stream.sparkSession)
     return read_latest_batch(stream.sparkSession, out)
 
 
 def run_update(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drain an update-mode query; return every batch's updated rows."""
-    drain(to_batch_folders(stream, out, "update"), checkpoint)
+    drain(to_batch_folders(stream, out, "update"), checkpoint, spark=stream.sparkSession)
     return read_batches(stream.sparkSession, out)
 
 

@@ -51,20 +51,38 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
+def state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Shuffle partitions for a new streaming query: at most one per task slot.
+
+    Every micro-batch runs every state partition, so partitions beyond the
+    cluster's task slots only add waves of tiny tasks to each batch.  The
+    number is fixed in the checkpoint when the query first starts.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slots = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(max(1, min(configured, slots)))}
+
+
 def drain(writer: DataStreamWriter, checkpoint: str, processing_time: str | None = None,
-          query_name: str | None = None) -> None:
+          query_name: str | None = None, spark: SparkSession | None = None) -> None:
     """Start a query, let it process all input available now, then stop it.
 
     Without ``processing_time`` the query uses the ``availableNow`` trigger
     (honours per-trigger limits, ends by itself).  With it, the query runs
     on that fixed interval until everything present has been processed.
     The query is always stopped, also on failure; its failure is raised.
+    Given the ``spark`` session, a new query starts with
+    :func:`state_partitions`.
     """
     w = writer.option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
-    query = w.start()
+    if spark is not None:
+        with session_settings(spark, state_partitions(spark)):
+            query = w.start()
+    else:
+        query = w.start()
     try:
         if processing_time:
             query.processAllAvailable()

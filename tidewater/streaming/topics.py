@@ -78,7 +78,8 @@ def start_continuous(decoded: DataFrame, checkpoint: str, interval: str = "1 sec
 
 def run_live_average_price(stream: DataFrame, out: str, checkpoint: str, interval: str = "10 seconds"):
     """Emit changed averages every ``interval``; return (current table, per-trigger updates)."""
-    drain(to_batch_folders(average_price(stream), out, "update"), checkpoint, processing_time=interval)
+    drain(to_batch_folders(average_price(stream), out, "update"), checkpoint, processing_time=interval,
+          spark=stream.sparkSession)
     updates = read_batches(stream.sparkSession, out)
     return snapshot(updates, ["furniture"]), updates
 
@@ -105,17 +106,18 @@ def department_mean_salary(messages: DataFrame) -> DataFrame:
 def maintain(table: DataFrame, keys: list[str], changelog: str, checkpoint: str,
              processing_time: str | None = None) -> DataFrame:
     """Run an update-mode keyed table into a changelog; return its current snapshot."""
-    drain(to_batch_folders(table, changelog, "update"), checkpoint, processing_time=processing_time)
+    drain(to_batch_folders(table, changelog, "update"), checkpoint, processing_time=processing_time,
+          spark=table.sparkSession)
     return snapshot(read_batches(table.sparkSession, changelog), keys)
 
 
 def run_appended(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    drain(to_files(stream, out), checkpoint)
+    drain(to_files(stream, out), checkpoint, spark=stream.sparkSession)
     return stream.sparkSession.read.parquet(out)
 
 
 def run_complete(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    drain(to_batch_folders(stream, out, "complete"), checkpoint)
+    drain(to_batch_folders(stream, out, "complete"), checkpoint, spark=stream.sparkSession)
     return read_latest_batch(stream.sparkSession, out)
 
 
