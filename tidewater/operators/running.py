@@ -32,14 +32,14 @@ def running_mean(df: DataFrame, key: str, value: str, order: list[str], name: st
 
     ``order`` must be a total order within a key (for a log: timestamp,
     partition, offset).  NULL when no value has been seen yet.  Rows with a
-    NULL ``key`` are dropped.  ``partitions`` sets the number of stretches
-    (default: the session's shuffle partitions).
+    NULL ``key`` are dropped.  ``partitions`` fixes the number of stretches;
+    by default adaptive execution sizes them (coalescing adjacent ranges
+    keeps each stretch contiguous).
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.where(F.col(key).isNotNull())
-              .repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
+    shared_root(df.sparkSession)
+    range_by = [F.col(key), *[F.col(c) for c in order]]
+    rows = df.where(F.col(key).isNotNull())
+    ranged = ((rows.repartitionByRange(partitions, *range_by) if partitions else rows.repartitionByRange(*range_by))
               .withColumn("__part", F.spark_partition_id())
               .checkpoint())
     per_part = (ranged.groupBy(key, "__part")
