@@ -34,16 +34,17 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def sf001(data_root) -> str:
+def tables(data_root) -> str:
+    """The sf0.01 tables."""
     return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_tables(tables):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
     return con
 
 

@@ -69,9 +69,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__.removeprefix("run_") for j, _ in JOBS])
-def test_job_matches_statement(spark, sf001, duck_sf001, job, sql):
-    got = [tuple(r) for r in job(spark, sf001).collect()]
-    want = duck_sf001.execute(sql).fetchall()
+def test_job_matches_statement(spark, tables, duck_tables, job, sql):
+    got = [tuple(r) for r in job(spark, tables).collect()]
+    want = duck_tables.execute(sql).fetchall()
     assert len(got) == len(want)
     assert as_bag(got) == as_bag(want)
 
@@ -96,40 +96,40 @@ def test_job_matches_statement_on_odd_rows(spark, odd, job, sql):
     assert as_bag(got) == as_bag(con.execute(sql).fetchall())
 
 
-def test_live_average_price_matches_statement(spark, sf001, duck_sf001):
-    got = [tuple(r) for r in streams.run_live_average_price(spark, sf001).collect()]
-    assert as_bag(got) == as_bag(duck_sf001.execute(orders.LIVE_AVERAGE_PRICE_SQL).fetchall())
+def test_live_average_price_matches_statement(spark, tables, duck_tables):
+    got = [tuple(r) for r in streams.run_live_average_price(spark, tables).collect()]
+    assert as_bag(got) == as_bag(duck_tables.execute(orders.LIVE_AVERAGE_PRICE_SQL).fetchall())
 
 
-def test_revenue_order_is_descending(spark, sf001):
-    revenue = [r.revenue for r in retail.run_revenue_by_country(spark, sf001).collect()]
+def test_revenue_order_is_descending(spark, tables):
+    revenue = [r.revenue for r in retail.run_revenue_by_country(spark, tables).collect()]
     present = [v for v in revenue if v is not None]
     assert present == sorted(present, reverse=True)
     assert revenue[len(present):] == [None] * (len(revenue) - len(present))
 
 
-def test_customers_by_name_global_order(spark, sf001, duck_sf001):
-    got = [tuple(r) for r in shop.run_customers_by_name(spark, sf001).collect()]
-    assert got == duck_sf001.execute(shop.CUSTOMERS_BY_NAME_SQL).fetchall()
+def test_customers_by_name_global_order(spark, tables, duck_tables):
+    got = [tuple(r) for r in shop.run_customers_by_name(spark, tables).collect()]
+    assert got == duck_tables.execute(shop.CUSTOMERS_BY_NAME_SQL).fetchall()
 
 
-def test_approx_distinct_customers_within_bound(spark, sf001, duck_sf001):
-    row = retail.run_approx_distinct_customers(spark, sf001).first()
-    exact = duck_sf001.execute("SELECT COUNT(DISTINCT CustomerID) FROM retail_lines").fetchone()[0]
+def test_approx_distinct_customers_within_bound(spark, tables, duck_tables):
+    row = retail.run_approx_distinct_customers(spark, tables).first()
+    exact = duck_tables.execute("SELECT COUNT(DISTINCT CustomerID) FROM retail_lines").fetchone()[0]
     assert row.exact_customers == exact
     assert abs(row.approx_customers - exact) <= 0.05 * exact and row.within_bound
 
 
-def test_revenue_sql_form_equals_dataframe_form(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/retail_lines.parquet")
+def test_revenue_sql_form_equals_dataframe_form(spark, tables):
+    lines = spark.read.parquet(f"{tables}/retail_lines.parquet")
     a = [tuple(r) for r in retail.revenue_by_country(lines).collect()]
     b = [tuple(r) for r in retail.revenue_by_country_sql(lines).collect()]
     assert as_bag(a) == as_bag(b)
 
 
-def test_retail_month_partitions(spark, sf001, duck_sf001):
-    back = retail.run_retail_lines_to_parquet(spark, sf001)
-    assert as_bag([tuple(r) for r in back.collect()]) == as_bag(duck_sf001.execute(retail.RETAIL_LINES_TO_PARQUET_SQL).fetchall())
+def test_retail_month_partitions(spark, tables, duck_tables):
+    back = retail.run_retail_lines_to_parquet(spark, tables)
+    assert as_bag([tuple(r) for r in back.collect()]) == as_bag(duck_tables.execute(retail.RETAIL_LINES_TO_PARQUET_SQL).fetchall())
     one = back.where("year = '2024' AND month = '02'")
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan

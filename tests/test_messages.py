@@ -17,9 +17,9 @@ def as_float32(x):
     return struct.unpack("f", struct.pack("f", x))[0]
 
 
-def test_published_purchases_are_their_rows(spark, sf001):
-    rows = {r.order_id: r.asDict() for r in spark.read.parquet(f"{sf001}/shop_purchases.parquet").collect()}
-    messages = shop.run_purchases_publish_json(spark, sf001).collect()
+def test_published_purchases_are_their_rows(spark, tables):
+    rows = {r.order_id: r.asDict() for r in spark.read.parquet(f"{tables}/shop_purchases.parquet").collect()}
+    messages = shop.run_purchases_publish_json(spark, tables).collect()
     assert len(messages) == len(rows)
     for m in messages:
         order_id = int(bytes(m.key).decode())
@@ -41,10 +41,10 @@ def _canonical(fields):
     return msg.SerializeToString(deterministic=True)
 
 
-def test_encoded_messages_equal_runtime_encoding(spark, sf001):
+def test_encoded_messages_equal_runtime_encoding(spark, tables):
     raw = {(r.partition, r.offset): r.value for r in
-           spark.read.parquet(f"{sf001}/employee_messages.parquet").collect()}
-    got = employees.run_employee_pb_encode(spark, sf001).collect()
+           spark.read.parquet(f"{tables}/employee_messages.parquet").collect()}
+    got = employees.run_employee_pb_encode(spark, tables).collect()
     assert len(got) == len(raw)
     for r in got:
         value = raw[(r.partition, r.offset)]
@@ -53,10 +53,10 @@ def test_encoded_messages_equal_runtime_encoding(spark, sf001):
         assert (None if r.payload is None else bytes(r.payload)) == want
 
 
-def test_decoded_files_equal_runtime_parse(spark, sf001):
-    files = {r.path: bytes(r.content) for r in spark.read.parquet(f"{sf001}/employee_pb_files.parquet").collect()}
-    decoded = {r.path: r for r in employees.run_employee_pb_decode(spark, sf001).collect()}
-    messages = {r.path: r for r in employees.run_employee_pb_to_json(spark, sf001).collect()}
+def test_decoded_files_equal_runtime_parse(spark, tables):
+    files = {r.path: bytes(r.content) for r in spark.read.parquet(f"{tables}/employee_pb_files.parquet").collect()}
+    decoded = {r.path: r for r in employees.run_employee_pb_decode(spark, tables).collect()}
+    messages = {r.path: r for r in employees.run_employee_pb_to_json(spark, tables).collect()}
     names = [n for n, _ in EMPLOYEE_FIELDS]
     for path, content in files.items():
         try:
@@ -75,11 +75,11 @@ def test_decoded_files_equal_runtime_parse(spark, sf001):
             assert json.loads(bytes(messages[path].value)) == want
 
 
-def test_price_updates_end_in_the_final_averages(spark, sf001):
+def test_price_updates_end_in_the_final_averages(spark, tables):
     from tidewater.streaming.runner import snapshot
 
-    updates = streams.run_live_average_price_updates(spark, sf001)
-    final = {r.furniture: r.avg_price for r in streams.run_live_average_price(spark, sf001).collect()}
+    updates = streams.run_live_average_price_updates(spark, tables)
+    final = {r.furniture: r.avg_price for r in streams.run_live_average_price(spark, tables).collect()}
     last = {r.furniture: r.avg_price for r in snapshot(updates, ["furniture"]).collect()}
     assert last.keys() == final.keys()
     for k in final:

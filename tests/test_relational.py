@@ -171,10 +171,10 @@ def test_unique_dimension_outer_joins_match_plain_joins(spark):
         assert sorted(map(tuple, rewritten.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 
-def test_command_line_runs_a_job(spark, tmp_path, sf001):
+def test_command_line_runs_a_job(spark, tmp_path, tables):
     from tidewater.cli import jobs, main
 
     assert {"revenue_by_country", "activity_late_readings", "live_average_price"} <= set(jobs())
     out = str(tmp_path / "revenue")
-    assert main(["run", "revenue_by_country", "--input", sf001, "--output", out]) == 0
+    assert main(["run", "revenue_by_country", "--input", tables, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
