@@ -63,3 +63,21 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Settings for large inputs on a cluster with ``total_cores`` task slots.
+
+    Shuffles start wide (three partitions per core) and adaptive execution
+    merges them to ~128 MB, so no shuffle partition outgrows executor memory
+    at 100 TB while small jobs still end up with few tasks; file splits of
+    256 MB keep scan tasks large enough; skewed joins are split.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "256m",
+    }
