@@ -178,3 +178,11 @@ def test_command_line_runs_a_job(spark, tmp_path, tables):
     out = str(tmp_path / "revenue")
     assert main(["run", "revenue_by_country", "--input", tables, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cluster_settings_scale_with_cores():
+    from tidewater.session import cluster_settings
+
+    assert cluster_settings(8000)["spark.sql.shuffle.partitions"] == "24000"
+    assert cluster_settings(8)["spark.sql.shuffle.partitions"] == "200"
+    assert cluster_settings(8)["spark.sql.adaptive.enabled"] == "true"
