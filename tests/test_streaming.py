@@ -280,3 +280,18 @@ def test_windows_with_rocksdb_state(spark):
         drain(to_batch_folders(act.window_counts(stream, "10 minutes"), f"{out}/o", "complete"), f"{out}/c")
     got = {r.window_start.minute: r["count"] for r in read_latest_batch(spark, f"{out}/o").collect()}
     assert got == {0: 5, 10: 3}
+
+
+def test_batch_scan_records_the_stream_schema(spark):
+    landing = fresh("scan")
+    land_json(landing, [[reading(1, 1), reading(2, 2, gt="stairsup")], [reading(3, 3, user="b")]])
+    table, schema = act.batch_scan(spark, landing)
+    assert table.columns == act.READING_COLUMNS and table.count() == 3
+    assert dict(table.dtypes)["Creation_Time"] == "bigint" and dict(table.dtypes)["x"] == "double"
+    stored = fresh("schema") + "/s"
+    act.record_schema(spark, schema, stored)
+    assert act.load_schema(spark, stored) == schema
+    out = fresh("scan-out")
+    rows = act.run_append(act.stair_readings(act.reading_stream(spark, landing, act.load_schema(spark, stored))),
+                          f"{out}/o", f"{out}/c").collect()
+    assert [r.gt for r in rows] == ["stairsup"]
