@@ -84,3 +84,27 @@ def test_price_updates_end_in_the_final_averages(spark, tables):
     assert last.keys() == final.keys()
     for k in final:
         assert last[k] == pytest.approx(final[k]) if final[k] is not None else last[k] is None
+
+
+def test_order_routing_side_outputs(spark):
+    import datetime
+    import tempfile
+
+    from tidewater.plans import orders
+    from tidewater.sources.warehouse import scratch_warehouse
+
+    # Made-up order payloads: one valid, one with a wrong JSON type, one malformed, one NULL.
+    payloads = ['{"order_id": "a", "customer_id": 1, "furniture": "Bed", "color": "red", "price": 5, "ts": 1}',
+                '{"order_id": "b", "customer_id": 1, "furniture": "Bed", "color": "red", "price": "5", "ts": 1}',
+                '{"order_id": "c", "price": 5}}', None]
+    ts = datetime.datetime(2024, 5, 6)
+    rows = [(None, None if p is None else bytearray(p.encode()), "furniture_orders", 0, i, ts, 0)
+            for i, p in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                           "timestamp timestamp, timestampType int")
+    wh = scratch_warehouse(spark, "routing")
+    quarantine = tempfile.mkdtemp(prefix="tidewater-quarantine-") + "/q"
+    orders.route_valid_orders(messages, wh, quarantine)
+    assert [r.order_id for r in wh.read("orders").collect()] == ["a"]
+    held = {r.offset: r.reason for r in spark.read.parquet(quarantine).collect()}
+    assert held == {1: "incomplete", 2: "malformed", 3: "malformed"}
