@@ -98,3 +98,23 @@ def test_case_jobs_by_hand(spark):
     assert mx == {"Anloia": 10, "World": -1, None: None}
     first = {r.location: r.first_date for r in cases.first_case_date(reports).collect()}
     assert first == {"Anloia": datetime.date(2020, 3, 1), "World": datetime.date(2020, 3, 2)}
+
+
+def test_typed_load_recreates_the_table(spark, lines, tmp_path):
+    from tidewater.sources.warehouse import scratch_warehouse
+
+    wh = scratch_warehouse(spark, "typed")
+    first = retail.load_typed(lines, wh, str(tmp_path / "q1")).count()
+    second = retail.load_typed(lines, wh, str(tmp_path / "q2")).count()
+    assert first == second == 4
+    assert dict(wh.read("retail").dtypes)["Quantity"] == "int"
+    assert spark.read.parquet(str(tmp_path / "q2")).count() == 5
+
+
+def test_partition_replay_options(spark):
+    from tidewater.sources.topics import kafka_replay_options, replay_partition
+
+    opts = kafka_replay_options("furniture_orders", 2, 10)
+    assert opts == {"assign": '{"furniture_orders":[2]}', "startingOffsets": '{"furniture_orders":{"2":10}}'}
+    msgs = spark.createDataFrame([(p, o) for p in range(3) for o in (5, 10, 15)], "partition int, offset bigint")
+    assert sorted(r.offset for r in replay_partition(msgs, 2, 10).collect()) == [10, 15]
