@@ -127,14 +127,14 @@ def test_distinct_index_and_filter(spark):
     assert sorted(r.gt for r in stairs.collect()) == ["stairsup", "stairsup"]
 
 
-def write_topic_file(folder, n, rows):
+def write_topic_file(folder, n, rows, offsets=None):
     """One stored-topic Parquet file of (value) rows, landed after the previous ones."""
     table = pa.table({
         "key": pa.array([None] * len(rows), pa.binary()),
         "value": pa.array([json.dumps(r).encode() for r in rows], pa.binary()),
         "topic": pa.array(["furniture_orders"] * len(rows)),
         "partition": pa.array([0] * len(rows), pa.int32()),
-        "offset": pa.array(list(range(n * 100, n * 100 + len(rows))), pa.int64()),
+        "offset": pa.array(offsets or list(range(n * 100, n * 100 + len(rows))), pa.int64()),
         "timestamp": pa.array([datetime.datetime(2024, 5, 6, tzinfo=datetime.timezone.utc)] * len(rows),
                               pa.timestamp("us", tz="UTC")),
         "timestampType": pa.array([0] * len(rows), pa.int32()),
@@ -295,3 +295,15 @@ def test_batch_scan_records_the_stream_schema(spark):
     rows = act.run_append(act.stair_readings(act.reading_stream(spark, landing, act.load_schema(spark, stored))),
                           f"{out}/o", f"{out}/c").collect()
     assert [r.gt for r in rows] == ["stairsup"]
+
+
+def test_first_copies_across_batches(spark):
+    topic = fresh("first-copies")
+    # The later file carries an earlier log position for o1: the table must still keep it.
+    write_topic_file(topic, 0, [{"order_id": "o1", "price": 2}, {"order_id": "o2", "price": 3}], offsets=[50, 51])
+    write_topic_file(topic, 1, [{"order_id": "o1", "price": 1}, {"order_id": "o3"}, {"price": 9}], offsets=[7, 60, 61])
+    out = fresh("first-copies-out")
+    table = st.first_copies(stream_stored_topic(spark, topic, max_files_per_trigger=1))
+    got = st.maintain(table, ["order_id"], f"{out}/log", f"{out}/c").collect()
+    assert sorted((r.order_id, r.offset, r.price) for r in got) == [("o1", 7, 1), ("o2", 51, 3), ("o3", 60, None)]
+    assert read_batches(spark, f"{out}/log").select("batch_id").distinct().count() == 2

@@ -176,3 +176,21 @@ def drop_redeliveries(messages: DataFrame, max_delay: str = "10 minutes") -> Dat
     """
     dec = decode_orders(messages, keep=("timestamp", "partition", "offset")).where(F.col("order_id").isNotNull())
     return dec.withWatermark("timestamp", max_delay).dropDuplicatesWithinWatermark(["order_id"])
+
+
+def first_copies(messages: DataFrame) -> DataFrame:
+    """Keyed table: each order id's first message in log order, redeliveries removed.
+
+    ``min(struct(timestamp, partition, offset, ...))`` per order id is exact
+    whichever micro-batch a copy arrives in; maintained in update mode, its
+    snapshot is the de-duplicated order stream.  State holds one row per
+    order id (use :func:`drop_redeliveries` when a bounded redelivery delay
+    allows evicting it).
+    """
+    from tidewater.plans.orders import ORDER_COLUMNS
+
+    rest = [c for c in ORDER_COLUMNS if c != "order_id"]
+    dec = decode_orders(messages, keep=("timestamp", "partition", "offset")).where(F.col("order_id").isNotNull())
+    first = F.min(F.struct("timestamp", "partition", "offset", *rest)).alias("m")
+    return dec.groupBy("order_id").agg(first).select("order_id", "m.partition", "m.offset",
+                                                       *[F.col(f"m.{c}").alias(c) for c in rest])
