@@ -186,3 +186,11 @@ def test_cluster_settings_scale_with_cores():
     assert cluster_settings(8000)["spark.sql.shuffle.partitions"] == "24000"
     assert cluster_settings(8)["spark.sql.shuffle.partitions"] == "200"
     assert cluster_settings(8)["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_running_mean_continues_from_carried_totals(spark):
+    rows = [("a", 10, 1), ("a", None, 2), ("b", 4, 3), ("a", 20, 4)]
+    df = spark.createDataFrame(rows, "k string, v int, t int")
+    start = spark.createDataFrame([("a", 30, 2)], "k string, start_sum bigint, start_count bigint")
+    got = {r.t: r.m for r in running_mean(df, "k", "v", ["t"], "m", partitions=2, start=start).collect()}
+    assert got == {1: 40 / 3, 2: 40 / 3, 3: 4.0, 4: 15.0}

@@ -307,3 +307,27 @@ def test_first_copies_across_batches(spark):
     got = st.maintain(table, ["order_id"], f"{out}/log", f"{out}/c").collect()
     assert sorted((r.order_id, r.offset, r.price) for r in got) == [("o1", 7, 1), ("o2", 51, 3), ("o3", 60, None)]
     assert read_batches(spark, f"{out}/log").select("batch_id").distinct().count() == 2
+
+
+def test_exported_salary_changes_equal_batch_changelog(spark):
+    import random
+
+    from tidewater.plans.employees import salary_changelog
+
+    rng = random.Random(11)
+    topic = fresh("employees-export")
+    for n in range(3):
+        write_topic_file(topic, n, [{"emp_id": f"e{rng.randint(1, 5)}", "department": rng.choice(["IT", "HR", None]),
+                                     "salary": rng.choice([None, rng.randint(10_000, 150_000)])} for _ in range(25)])
+    out = fresh("export")
+    published = []
+    got = st.export_salary_changes(stream_stored_topic(spark, topic, max_files_per_trigger=1), f"{out}/log",
+                                   f"{out}/totals", f"{out}/c", publish=lambda df: published.append(df.count()))
+    assert got.select("batch_id").distinct().count() == 3 and sum(published) == got.count()
+    want = {(r.src_partition, r.src_offset): (r.department, r.avg_salary)
+            for r in salary_changelog(spark.read.parquet(topic)).collect()}
+    have = {(r.src_partition, r.src_offset): (r.department, r.avg_salary) for r in got.collect()}
+    assert have.keys() == want.keys()
+    for k, (dept, mean) in want.items():
+        assert have[k][0] == dept
+        assert (mean is None and have[k][1] is None) or abs(have[k][1] - mean) < 1e-6

@@ -26,7 +26,7 @@ from tidewater.session import shared_root
 
 
 def running_mean(df: DataFrame, key: str, value: str, order: list[str], name: str = "running_mean",
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, start: DataFrame | None = None) -> DataFrame:
     """Add ``name``: mean of non-NULL ``value`` over rows of the same ``key``
     up to and including this row in ``order``.
 
@@ -34,7 +34,9 @@ def running_mean(df: DataFrame, key: str, value: str, order: list[str], name: st
     partition, offset).  NULL when no value has been seen yet.  Rows with a
     NULL ``key`` are dropped.  ``partitions`` fixes the number of stretches;
     by default adaptive execution sizes them (coalescing adjacent ranges
-    keeps each stretch contiguous).
+    keeps each stretch contiguous).  ``start`` optionally carries totals from
+    rows seen before ``df`` (columns ``key``, ``start_sum``, ``start_count``;
+    one row per key), as a stream does from earlier micro-batches.
     """
     shared_root(df.sparkSession)
     range_by = [F.col(key), *[F.col(c) for c in order]]
@@ -48,6 +50,11 @@ def running_mean(df: DataFrame, key: str, value: str, order: list[str], name: st
     carried = per_part.select(key, "__part",
                               F.coalesce(F.sum("__s").over(before), F.lit(0)).alias("__s0"),
                               F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__c0"))
+    if start is not None:
+        carried = (carried.join(start.select(key, "start_sum", "start_count"), key, "left")
+                   .select(key, "__part",
+                           (F.col("__s0") + F.coalesce(F.col("start_sum"), F.lit(0))).alias("__s0"),
+                           (F.col("__c0") + F.coalesce(F.col("start_count"), F.lit(0))).alias("__c0")))
     within = (Window.partitionBy("__part", key).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     s = F.col("__s0") + F.coalesce(F.sum(value).over(within), F.lit(0))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.payloads import decode_employees, decode_orders
 from tidewater.plans.employees import LOG_ORDER, latest_value_aggregates
-from tidewater.streaming.runner import (drain, read_batches, read_latest_batch, snapshot,
-                                        to_batch_folders, to_files)
+from tidewater.streaming.runner import (BATCH_COLUMN, drain, per_batch_folders, read_batches,
+                                        read_latest_batch, snapshot, to_batch_folders, to_files)
 
 # Ship this module's functions to Python workers by value, so workers do not
 # need the package installed.
@@ -194,3 +194,60 @@ def first_copies(messages: DataFrame) -> DataFrame:
     first = F.min(F.struct("timestamp", "partition", "offset", *rest)).alias("m")
     return dec.groupBy("order_id").agg(first).select("order_id", "m.partition", "m.offset",
                                                        *[F.col(f"m.{c}").alias(c) for c in rest])
+
+
+def _totals_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+    """The per-department totals stored by the newest batch before ``batch_id``."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        stored = read_batches(spark, state)
+    except AnalysisException:
+        return None
+    newest = stored.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return None
+    return stored.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
+
+
+def export_salary_changes(messages: DataFrame, changelog: str, state: str, checkpoint: str,
+                          publish=None, processing_time: str | None = None) -> DataFrame:
+    """Stream the department mean salary after every message, batch by batch, in the JVM.
+
+    For each micro-batch: decode, continue the running means from the
+    per-department totals stored by the batch before (a small state table,
+    one row per department), write the batch's changes to the changelog
+    (an atomic per-batch folder), hand them to ``publish``, and store the new
+    totals.  A replayed batch reads the totals stored before it, so it
+    reproduces the same changes.  Batches must arrive in log order.
+    Returns the changelog read back.
+    """
+    from tidewater.operators.running import running_mean
+
+    spark = messages.sparkSession
+    write_changes, write_totals = per_batch_folders(changelog), per_batch_folders(state)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = (decode_employees(batch, keep=LOG_ORDER).where(F.col("department").isNotNull())
+                .select(*LOG_ORDER, "department", "salary"))
+        start = _totals_before(spark, state, batch_id)
+        changes = (running_mean(rows, "department", "salary", LOG_ORDER, name="avg_salary", start=start)
+                   .select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
+                           "department", "avg_salary"))
+        write_changes(changes, batch_id)
+        if publish is not None:
+            publish(spark.read.parquet(f"{changelog}/{BATCH_COLUMN}={batch_id}"))
+        totals = rows.groupBy("department").agg(F.sum("salary").alias("s"), F.count("salary").alias("c"))
+        if start is not None:
+            totals = totals.join(start, "department", "full")
+        else:
+            totals = totals.withColumn("start_sum", F.lit(None).cast("bigint")).withColumn(
+                "start_count", F.lit(None).cast("bigint"))
+        write_totals(totals.select(
+            "department",
+            (F.coalesce("start_sum", F.lit(0)) + F.coalesce("s", F.lit(0))).cast("bigint").alias("start_sum"),
+            (F.coalesce("start_count", F.lit(0)) + F.coalesce("c", F.lit(0))).cast("bigint").alias("start_count")),
+            batch_id)
+
+    drain(messages.writeStream.foreachBatch(process), checkpoint, processing_time=processing_time, spark=spark)
+    return read_batches(spark, changelog)
