@@ -87,3 +87,26 @@ def test_decode_files(spark):
     assert out["a"].ok and out["a"].emp_id == "e1" and out["a"].bonus == 0 and out["a"].new is True
     assert not out["b"].ok and out["b"].emp_id is None
     assert out["c"].ok and out["c"].emp_id == "" and out["c"].new is False
+
+
+def test_groups_of_unknown_fields_are_skipped_like_the_runtime():
+    base = canonical(("e1", "Ann", "IT", "CA", 10, 30, 0, 5, True))
+    for extra in (b"\x53\x54", b"\x53\x08\x01\x54", b"\x53", b"\x54", b"\x53\x5c"):
+        data = base + extra
+        try:
+            ref = Employee()
+            ref.ParseFromString(data)
+            want = {name: getattr(ref, name) for _, name, _ in EMPLOYEE_LAYOUT}
+        except Exception:
+            want = None
+        try:
+            have = decode_message(data)
+        except WireError:
+            have = None
+        assert have == want, extra
+
+
+def test_field_numbers_beyond_the_maximum_are_rejected():
+    for hexed in ("f0b2d8d8232e", "1203416e6e300540ffffffffffffffffff01480180dec79f5315"):
+        with pytest.raises(WireError):
+            decode_message(bytes.fromhex(hexed))

@@ -45,8 +45,9 @@ EMPLOYEE_LAYOUT = (
     (9, "new", "bool"),
 )
 
-_WIRE_VARINT, _WIRE_FIXED64, _WIRE_LEN, _WIRE_FIXED32 = 0, 1, 2, 5
+_WIRE_VARINT, _WIRE_FIXED64, _WIRE_LEN, _WIRE_START_GROUP, _WIRE_END_GROUP, _WIRE_FIXED32 = 0, 1, 2, 3, 4, 5
 _INT32_MIN, _INT32_MAX = -(2 ** 31), 2 ** 31 - 1
+_MAX_FIELD_NUMBER = 2 ** 29 - 1
 
 
 # ------------------------------------------------------------------ encoding
@@ -107,11 +108,46 @@ def _signed(value: int, bits: int) -> int:
     return value - (1 << bits) if value >> (bits - 1) else value
 
 
+def _read_value(buf: bytes, pos: int, number: int, wire: int):
+    """Read one field value after its tag; returns (value, new position)."""
+    end = len(buf)
+    if wire == _WIRE_VARINT:
+        return _varint(buf, pos)
+    if wire == _WIRE_FIXED64:
+        if pos + 8 > end:
+            raise WireError("truncated fixed64")
+        return buf[pos:pos + 8], pos + 8
+    if wire == _WIRE_LEN:
+        size, pos = _varint(buf, pos)
+        if pos + size > end:
+            raise WireError("truncated bytes")
+        return buf[pos:pos + size], pos + size
+    if wire == _WIRE_FIXED32:
+        if pos + 4 > end:
+            raise WireError("truncated fixed32")
+        return buf[pos:pos + 4], pos + 4
+    if wire == _WIRE_START_GROUP:
+        # A (deprecated) group: skip fields up to the end tag of the same number.
+        while True:
+            if pos >= end:
+                raise WireError("unterminated group")
+            key, pos = _varint(buf, pos)
+            inner_number, inner_wire = key >> 3, key & 7
+            if not 0 < inner_number <= _MAX_FIELD_NUMBER:
+                raise WireError("invalid field number")
+            if inner_wire == _WIRE_END_GROUP:
+                if inner_number != number:
+                    raise WireError("mismatched end of group")
+                return None, pos
+            _, pos = _read_value(buf, pos, inner_number, inner_wire)
+    raise WireError(f"unexpected wire type {wire}")
+
+
 def decode_message(buf: bytes, layout=EMPLOYEE_LAYOUT) -> dict:
     """Decode one proto3 message; absent fields take their proto3 defaults.
 
-    Unknown field numbers (and known numbers sent with another wire type)
-    are skipped; a repeated field keeps its last value.  Raises
+    Unknown field numbers (and known numbers sent with another wire type,
+    groups included) are skipped; a repeated field keeps its last value.  Raises
     :class:`WireError` for truncated or malformed input, including text
     fields that are not valid UTF-8.
     """
@@ -121,25 +157,9 @@ def decode_message(buf: bytes, layout=EMPLOYEE_LAYOUT) -> dict:
     while pos < end:
         key, pos = _varint(buf, pos)
         number, wire = key >> 3, key & 7
-        if number == 0:
-            raise WireError("field number 0")
-        if wire == _WIRE_VARINT:
-            value, pos = _varint(buf, pos)
-        elif wire == _WIRE_FIXED64:
-            if pos + 8 > end:
-                raise WireError("truncated fixed64")
-            value, pos = buf[pos:pos + 8], pos + 8
-        elif wire == _WIRE_LEN:
-            size, pos = _varint(buf, pos)
-            if pos + size > end:
-                raise WireError("truncated bytes")
-            value, pos = buf[pos:pos + size], pos + size
-        elif wire == _WIRE_FIXED32:
-            if pos + 4 > end:
-                raise WireError("truncated fixed32")
-            value, pos = buf[pos:pos + 4], pos + 4
-        else:
-            raise WireError(f"unsupported wire type {wire}")
+        if not 0 < number <= _MAX_FIELD_NUMBER:
+            raise WireError("invalid field number")
+        value, pos = _read_value(buf, pos, number, wire)
         spec = by_number.get(number)
         if spec is None:
             continue
