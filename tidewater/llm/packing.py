@@ -12,7 +12,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -54,12 +53,6 @@ class Encoder:
         return array("I", ids).tobytes()
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder for all tasks of a worker."""
-    return Encoder(definition)
-
-
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Ids of each document, closed by ``end_id``: (doc_id, run, start, n, ids).
 
@@ -73,7 +66,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, doc_id: str
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, run, at = _encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, run, at = Encoder(definition), TaskContext.get().partitionId(), 0
         for whole in batches:
             for low in range(0, whole.num_rows, 500):
                 batch = whole.slice(low, 500)

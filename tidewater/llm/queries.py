@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import mixing, packing, url_rules, warc
+from tidewater.llm import mixing, near_duplicates, packing, repeated_passages, url_rules, warc
+from tidewater.llm.words import WORD
 from tidewater.session import fresh_path
 
 URL_RULES = (
@@ -51,3 +52,15 @@ def run_web_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_path(spark, "web-archive")
     warc.write_archive(_table(spark, folder, "pages"), path, captured="1970-01-01T00:00:00Z")
     return warc.record_summaries(spark, path)
+
+
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def run_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier documents have already, and a digest of the rest."""
+    cleaned = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    words = F.array_join(F.regexp_extract_all(F.coalesce("kept", F.lit("")), F.lit(WORD), F.lit(0)), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
