@@ -147,3 +147,53 @@ def test_web_archive(spark, folder):
     got = {r["page_id"]: tuple(r.values())[1:] for r in result(queries.run_web_archive(spark, folder))}
     assert got == {i: (len(h), base64.b32encode(hashlib.sha1(h).digest()).decode(), "response" if last[h] == i else "revisit",
                        None if last[h] == i else last[h]) for i, h in pages.items()}
+
+
+def test_languages(spark, folder):
+    docs = {d["doc_id"]: d for d in rows(folder, "documents")}
+    got = result(queries.run_languages(spark, folder))
+    assert sorted(r["doc_id"] for r in got) == sorted(docs)
+    right = []
+    for r in got:
+        doc = docs[r["doc_id"]]
+        assert r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 3 == 1)
+        assert 0 <= r["score"] <= 1
+        assert (r["lang_pred"] == "und") == (not any(c.isalpha() for c in doc["text"] or ""))
+        if r["held_out"] and doc["lang"] and r["lang_pred"] != "und":
+            right.append(r["lang_pred"] == doc["lang"])
+    assert len(right) > 200 and np.mean(right) > 0.97
+
+
+def test_fingerprints(spark, folder):
+    docs = {d["doc_id"]: d["text"] or "" for d in rows(folder, "documents")}
+    order = sorted(docs, reverse=True)
+    after = dict(zip(order, order[1:] + order[:1], strict=True))
+    like = lambda a, b: len(set(a.split("\n")) & set(b.split("\n"))) / len(set(a.split("\n")) | set(b.split("\n")))
+    got, prints = {r["doc_id"]: r for r in result(queries.run_fingerprints(spark, folder))}, {}
+    assert got.keys() == docs.keys()
+    for i, text in docs.items():
+        r, half = got[i], len(text) // 2
+        edited = text[:len(text) - half] + docs[after[i]][:half]
+        assert (r["n_chars"], r["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert r["near_edited"] == pytest.approx(like(text, edited))
+        assert r["near_next"] == pytest.approx(like(text, docs[after[i]]))
+        assert prints.setdefault(text, r["fingerprint"]) == r["fingerprint"]
+        assert prints.setdefault(edited, r["edited_fingerprint"]) == r["edited_fingerprint"]
+
+
+def test_nearest_vectors(spark, folder):
+    usable = lambda v: v and None not in v and np.isfinite(v).all() and any(v)
+    vectors = {r["vec_id"]: np.array(r["embedding"]) for r in rows(folder, "embeddings") if usable(r["embedding"])}
+    ids, got, hits = np.array(list(vectors)), defaultdict(list), []
+    for r in result(queries.run_nearest_vectors(spark, folder)):
+        assert r["score"] == pytest.approx(np.linalg.norm(vectors[r["query_id"]] - vectors[r["vec_id"]]), abs=1e-12)
+        got[r["query_id"]].append((r["rank"], r["score"], r["vec_id"]))
+    assert sorted(got) == sorted(i for i in vectors if i % 100 == 0)
+    for query, found in got.items():
+        distance = np.array([np.linalg.norm(vectors[query] - vectors[i]) for i in ids])
+        best = [int(ids[k]) for k in np.lexsort((ids, distance)) if ids[k] != query][:10]
+        found.sort()
+        assert [f[0] for f in found] == list(range(1, 11))
+        assert found == sorted(found, key=lambda f: f[1:])
+        hits.append(len(set(best) & {f[2] for f in found}) / 10)
+    assert np.mean(hits) >= 0.9

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import mixing, near_duplicates, packing, repeated_passages, url_rules, warc
+from tidewater.llm import language, mixing, near_duplicates, neighbours, packing, repeated_passages, sketches, url_rules, warc
 from tidewater.llm.words import WORD
 from tidewater.session import fresh_path
 
@@ -61,6 +61,25 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document earlier documents have already, and a digest of the rest."""
-    cleaned = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
-    words = F.array_join(F.regexp_extract_all(F.coalesce("kept", F.lit("")), F.lit(WORD), F.lit(0)), " ")
+    cleaned = repeated_passages.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.array_join(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)), " ")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def run_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, learned from two thirds of the documents."""
+    documents = _table(spark, folder, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    model = language.fit(documents.where("not held_out"))
+    return language.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def run_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every text, and how near they are to an edited version and to the next text."""
+    return sketches.compare_with_edits(_table(spark, folder, "documents"))

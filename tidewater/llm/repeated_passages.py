@@ -23,62 +23,74 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.llm.words import WordBlock, word_blocks
 
+#: Column that holds a document's block on the way.
+BLOCK = "_block"
+
 
 def remove_repeats(documents: DataFrame, length: int = 13, doc_id: str = "doc_id", text: str = "text",
                    block_chars: int = 4_000_000) -> DataFrame:
-    """Each document without repeated words: (doc_id, kept, n_words, n_removed).
+    """``documents`` without repeated words, with ``n_words`` and ``n_removed``.
 
-    ``kept`` is the text less the removed words and the white space after them; a null
-    text stays null and has no words.  Ids are whole numbers.  Rows with equal ids don't
-    repeat each other; null ids come after all others.  Memory follows ``block_chars``
-    and the longest text.
+    The words go with the white space after them; a null text stays null and has no words.
+    Ids are whole numbers.  Rows with equal ids don't repeat each other; null ids come
+    after all others.  Columns that bear one of the two names are replaced.  Memory follows
+    ``block_chars`` and the longest text.
     """
-    chosen = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    chars = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    documents = documents.drop("n_words", "n_removed")
+    chars = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = int(chars // block_chars) + 1
-    edges = np.array(chosen.approxQuantile("id", [k / blocks for k in range(1, blocks)], 0.2 / blocks) if blocks > 1 else [])
+    ids = documents.select(F.col(doc_id).cast("long").alias("id"))
+    edges = np.array(ids.approxQuantile("id", [k / blocks for k in range(1, blocks)], 0.2 / blocks) if blocks > 1 else [])
 
     @F.pandas_udf("int")
     def block_of(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(edges, ids.fillna(np.inf).to_numpy(np.float64), side="right")).astype("int32")
 
-    dealt = chosen.withColumn("block", block_of("id"))
+    dealt = documents.withColumn(BLOCK, block_of(F.col(doc_id).cast("long")))
 
     def ask(table: pa.Table) -> pa.Table:
-        seen = np.unique(np.concatenate([b.windows(length)[0] for b in word_blocks(table["text"])] or [np.empty(0, np.uint64)]))
+        runs = [b.windows(length)[0] for b in word_blocks(table[text])]
+        seen = np.unique(np.concatenate(runs or [np.empty(0, np.uint64)]))
         # Hashes are sorted, so those of a shard lie together.
-        cuts = np.searchsorted(seen, np.array([(k << 64) // blocks for k in range(blocks)], np.uint64))
-        parts = [p.tobytes() for p in np.split(seen, cuts[1:])]
-        return pa.table({"shard": pa.array(range(blocks), pa.int32()), "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
+        cuts = np.searchsorted(seen, np.array([(k << 64) // blocks for k in range(1, blocks)], np.uint64))
+        parts = [p.tobytes() for p in np.split(seen, cuts)]
+        return pa.table({"shard": pa.array(range(blocks), pa.int32()), BLOCK: table[BLOCK].combine_chunks().take(pa.array([0] * blocks)),
                          "runs": pa.array(parts, pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
+        table = table.sort_by(BLOCK)
         runs = [np.frombuffer(r, np.uint64) for r in table["runs"].to_pylist()]
         # The first of equal hashes comes from the earliest block.
-        first = np.zeros(sum(map(len, runs)), bool)
-        first[np.unique(np.concatenate(runs), return_index=True)[1]] = True
-        known = np.split(~first, np.cumsum([len(r) for r in runs])[:-1])
-        return pa.table({"block": table["block"], "known": pa.array([r[k].tobytes() for r, k in zip(runs, known, strict=True)], pa.binary())})
+        again = np.ones(sum(map(len, runs)), bool)
+        again[np.unique(np.concatenate(runs), return_index=True)[1]] = False
+        known = np.split(again, np.cumsum([len(r) for r in runs])[:-1])
+        return pa.table({BLOCK: table[BLOCK], "known": pa.array([r[k].tobytes() for r, k in zip(runs, known, strict=True)], pa.binary())})
 
     def clean(table: pa.Table, answers: pa.Table) -> pa.Table:
         known = np.sort(np.frombuffer(b"".join(answers["known"].to_pylist()), np.uint64))
-        return _clean_block(table.sort_by([("id", "ascending")]), known, length)
+        table = table.sort_by(doc_id)
+        kept, words, removed = _clean_block(table[doc_id], table[text], known, length)
+        return (table.set_column(table.column_names.index(text), text, kept).drop_columns([BLOCK])
+                .append_column("n_words", pa.array(words)).append_column("n_removed", pa.array(removed)))
+
+    known = (dealt.groupBy(BLOCK).applyInArrow(ask, f"shard int, {BLOCK} int, runs binary")
+             .groupBy("shard").applyInArrow(answer, f"{BLOCK} int, known binary"))
+    schema = T.StructType([*documents.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    return dealt.groupBy(BLOCK).cogroup(known.groupBy(BLOCK)).applyInArrow(clean, schema)
 
-    known = (dealt.groupBy("block").applyInArrow(ask, "shard int, block int, runs binary")
-             .groupBy("shard").applyInArrow(answer, "block int, known binary"))
-    cleaned = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        clean, "id long, kept string, n_words long, n_removed long")
-    return cleaned.withColumnRenamed("id", doc_id)
 
+def _clean_block(doc_ids: pa.ChunkedArray, text: pa.ChunkedArray, known: np.ndarray,
+                 length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """What is left of each text, its words, and how many were removed.
 
-def _clean_block(table: pa.Table, known: np.ndarray, length: int) -> pa.Table:
-    """The documents of a block, in the order of their ids; ``known`` are the runs that earlier blocks have."""
-    ids = table["id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-    parts = list(word_blocks(table["text"]))
+    The block is in the order of its ids; ``known`` are the runs that earlier blocks have.
+    """
+    ids = doc_ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
+    parts = list(word_blocks(text))
     runs, texts, starts = [], [], []
     for part in parts:
         run, at = part.windows(length)
@@ -101,7 +113,7 @@ def _clean_block(table: pa.Table, known: np.ndarray, length: int) -> pa.Table:
     automaton.make_automaton()
 
     texts_with = np.unique(np.concatenate(texts)[repeated]) if len(run) else ()
-    kept, words, removed = table["text"].to_pylist(), np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+    kept, words, removed = text.to_pylist(), np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
     for part in parts:
         words[part.rows.start:part.rows.stop] = np.diff(part.first)
     part_of = np.searchsorted([p.rows.stop for p in parts], texts_with, side="right")
@@ -110,7 +122,7 @@ def _clean_block(table: pa.Table, known: np.ndarray, length: int) -> pa.Table:
         removed[i] = lost.sum()
         begin = parts[k].first[i - parts[k].rows.start]
         kept[i] = _without(kept[i].encode(), parts[k].start[begin:begin + len(lost)], lost)
-    return pa.table({"id": table["id"], "kept": pa.array(kept, pa.string()), "n_words": words, "n_removed": removed})
+    return pa.array(kept, pa.string()), words, removed
 
 
 def _add_phrases(automaton: ahocorasick.Automaton, part: WordBlock, at: np.ndarray, repeated: np.ndarray,
