@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, mixing, near_duplicates, packing, repeated_passages
-from tidewater.llm.scratch import saved
+from tidewater.llm.scratch import saved, use_text_batches
 
 #: Documents whose language is less certain than this are left out.
 LEAST_SCORE = 0.5
@@ -20,6 +20,7 @@ LEAST_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out texts without letters or a clear language; fill in languages that are missing."""
+    use_text_batches(spark)
     judged = language.identify(docs, language.fit(docs))
     return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
@@ -27,12 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    use_text_batches(spark)
     copies = near_duplicates.group_near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; leave out documents that lose all their words."""
+    use_text_batches(spark)
     cleaned = repeated_passages.remove_repeats(docs)
     return cleaned.where("n_removed < n_words or n_words = 0").withColumn(
         "n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
@@ -45,6 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in pieces of sequences of 1024."""
+    use_text_batches(spark)
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

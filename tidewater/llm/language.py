@@ -117,11 +117,12 @@ def fit(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
     place = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 30)) / float(1 << 30)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [count_grams(t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), pa.array([f.astype("<i4").tobytes() for f, _ in found], pa.binary()),
-                 pa.array([c.astype("<i4").tobytes() for _, c in found], pa.binary())], ["lang", "features", "counts"])
+        for whole in batches:
+            for low in range(0, whole.num_rows, 100):
+                batch = whole.slice(low, 100)
+                found = [[x.astype("<i4").tobytes() for x in count_grams(t.as_py())] for t in batch.column("text")]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("lang"), *(pa.array(x, pa.binary()) for x in zip(*found, strict=True))], ["lang", "features", "counts"])
 
     sample = known.where(place < F.element_at(share, F.col("lang"))).orderBy("id").select("text", "lang").mapInArrow(
         grams, "lang string, features binary, counts binary").toPandas()

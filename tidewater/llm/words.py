@@ -48,7 +48,7 @@ class _Powers:
     @classmethod
     def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = 1 << max(16, (n - 1).bit_length())
+            size = 1 << max(18, (n - 1).bit_length())
             cls.up = _powers(size, _BASE)
             cls.down = _powers(size, pow(_BASE, -1, 2**64))
         return cls.up[:n], cls.down[:n]
@@ -105,7 +105,7 @@ def _joined(a: np.ndarray, b: np.ndarray, apart: int) -> np.ndarray:
     return mix(a[:n] * _U(_BASE) + b[:n])
 
 
-def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, block_bytes: int = 2 << 20) -> Iterator[WordBlock]:
+def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, block_bytes: int = 1 << 18) -> Iterator[WordBlock]:
     """Blocks of about ``block_bytes``; a longer text is a block of its own.
 
     ``lower`` makes A to Z equal to a to z.  Null texts have no words.
