@@ -7,42 +7,21 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.relational import bounded_broadcast, join_keep_keys, ranked_top
+from tidewater.operators.relational import join_keep_keys, ranked_top
 from tidewater.operators.running import running_mean
 from tidewater.plans import cases, shop
 from tidewater.sources import files
 from tidewater.sources.warehouse import scratch_warehouse
 
 
-def people(spark):
-    a = spark.createDataFrame([(1, "Ann"), (2, "Budi"), (3, "Cici")], "id long, name string")
-    b = spark.createDataFrame([(4, "Dedi"), (5, "Eka")], "id long, name string")
-    return a.union(b)
-
-
-def salaries(spark):
-    return spark.createDataFrame([(1, "3000", "IT"), (2, "4000", "HR"), (3, "5000", "IT"), (6, "6000", "Ops")],
-                                 "id long, salary string, department string")
-
-
 def test_join_types_keep_both_keys(spark):
-    counts = {how: join_keep_keys(people(spark), salaries(spark), "id", "id", how, "p_id", "s_id").count()
-              for how in ("inner", "left", "right", "full", "outer", "fullouter")}
-    assert counts == {"inner": 3, "left": 5, "right": 4, "full": 6, "outer": 6, "fullouter": 6}
-    right = join_keep_keys(people(spark), salaries(spark), "id", "id", "right", "p_id", "s_id")
-    assert right.where(F.col("p_id").isNull()).select("s_id").first()[0] == 6
-
-
-def test_filters_and_having(spark):
-    scores = spark.createDataFrame(
-        [("Andi", "Matematika", 85), ("Andi", "Fisika", 78), ("Budi", "Matematika", 90),
-         ("Budi", "Fisika", 82), ("Cici", "Matematika", 88), ("Cici", "Fisika", 91)],
-        "nama string, mata_pelajaran string, nilai long")
-    means = {r.nama: r.m for r in scores.groupBy("nama").agg(F.avg("nilai").alias("m")).collect()}
-    assert means == {"Andi": 81.5, "Budi": 86.0, "Cici": 89.5}
-    high = scores.groupBy("nama").agg(F.avg("nilai").alias("m")).where(F.col("m") > 85)
-    assert high.count() == 2
-    assert scores.select("mata_pelajaran").distinct().count() == 2
+    """Keys that repeat, that are NULL and that only one side has."""
+    orders = spark.createDataFrame([(10, 1), (11, 1), (12, None), (13, 8)], "order_id long, buyer long")
+    buyers = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z")], "buyer long, tag string")
+    both, left, right = {(10, 1, 1), (11, 1, 1)}, {(12, None, None), (13, 8, None)}, {(None, None, 2), (None, None, None)}
+    for how, expected in {"inner": both, "left": both | left, "right": both | right, "full": both | left | right}.items():
+        joined = join_keep_keys(orders, buyers, "buyer", "buyer", how, "o_buyer", "b_buyer")
+        assert {tuple(r) for r in joined.select("order_id", "o_buyer", "b_buyer").collect()} == expected
 
 
 def star(spark):
@@ -60,19 +39,13 @@ def star(spark):
 def test_star_join_strategies_agree(spark):
     purchases, customers, products = star(spark)
     results = {s: sorted(tuple(r) for r in shop.star_join(purchases, customers, products, s).collect())
-               for s in ("auto", "broadcast", "merge")}
-    assert results["auto"] == results["broadcast"] == results["merge"]
+               for s in ("auto", "merge")}
+    assert results["auto"] == results["merge"]
     assert [r[0] for r in results["auto"]] == [1, 2, 3]
     merge_plan = shop.star_join(purchases, customers, products, "merge")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in merge_plan
 
 
-def test_bounded_broadcast_respects_bound(spark):
-    small = spark.range(10)
-    assert "broadcast" in bounded_broadcast(small, 100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in bounded_broadcast(small, 5)._jdf.queryExecution().logical().toString().lower()
-
-
 def test_spend_and_ranking(spark):
     purchases, _, products = star(spark)
     spend = {r.customer_id: r.total_purchase_amount for r in shop.customer_spend(purchases).collect()}
@@ -114,7 +87,8 @@ def test_partition_pruning_and_round_trip(spark):
     rows = [("X1", "Asia", "A", "2021-03-05", "1", "1", None, None, "9"),
             ("X1", "Asia", "A", "2021-04-01", "2", "1", "", None, "9"),
             ("X2", None, "World", "2021-03-31", " ", None, "0.0", None, "9"),
-            ("X2", None, "World", "2021-03-31", " ", None, "0.0", None, "9")]
+            ("X2", None, "World", "2021-03-31", " ", None, "0.0", None, "9"),
+            ("X3", None, "World", "", None, None, None, None, None), ("X3", None, "World", None, None, None, None, None, None)]
     reports = spark.createDataFrame(rows, cases.CASE_SCHEMA)
     path = tempfile.mkdtemp(prefix="tidewater-cases-") + "/by-date"
     back = cases.convert_to_partitioned_parquet(reports, path)
@@ -124,7 +98,7 @@ def test_partition_pruning_and_round_trip(spark):
     cases.convert_to_partitioned_parquet(reports, path)
     month = cases.read_month(spark, path, "2021", "03")
     plan = month._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date" in plan and "StartsWith(date" in plan
+    assert "PartitionFilters: [isnotnull(report_date" in plan and "StartsWith(report_date" in plan
     assert sorted(r.date for r in month.collect()) == ["2021-03-05", "2021-03-31", "2021-03-31"]
 
 

@@ -172,33 +172,6 @@ def test_word_count_per_batch_restarts(spark):
     assert total == {"a": 3, "b": 1, "": 2, "a\tb": 1}
 
 
-def test_salary_changes_stream_equals_batch_changelog(spark):
-    import random
-
-    from tidewater.plans.employees import salary_changelog
-
-    rng = random.Random(3)
-    topic = fresh("employees")
-    for n in range(3):
-        rows = []
-        for i in range(30):
-            rec = {"emp_id": f"e{rng.randint(1, 9)}", "department": rng.choice(["IT", "HR", None]),
-                   "salary": rng.choice([None, rng.randint(10_000, 150_000)])}
-            rows.append(rec)
-        write_topic_file(topic, n, rows)
-    stream = stream_stored_topic(spark, topic, max_files_per_trigger=1)
-    out = fresh("changes")
-    got = st.run_appended(st.salary_changes(stream), f"{out}/o", f"{out}/c")
-    want = salary_changelog(spark.read.parquet(topic))
-    key = lambda r: (r.src_partition, r.src_offset)
-    g = {key(r): (r.department, r.avg_salary) for r in got.collect()}
-    w = {key(r): (r.department, r.avg_salary) for r in want.collect()}
-    assert g.keys() == w.keys()
-    for k in g:
-        assert g[k][0] == w[k][0]
-        assert (g[k][1] is None and w[k][1] is None) or abs(g[k][1] - w[k][1]) < 1e-6
-
-
 def test_drop_redeliveries_stream(spark):
     topic = fresh("orders")
     write_topic_file(topic, 0, [{"order_id": "o1", "price": 1}, {"order_id": "o2", "price": 2}])

@@ -58,6 +58,8 @@ def with_json_fields(df: DataFrame, payload: Column, fields, object_flag: str |
     exactly once.  ``barrier=False`` gives a plain projection instead, for
     pure pass-through decoding (continuous processing allows no generators).
     """
+    # Of a repeated member the last value counts, as in other JSON readers.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f', "{_MARKER}"]')))
     is_object = F.expr(
         f"coalesce(try_variant_get(__wrapped, '$[1]', 'string') = '{_MARKER}' "

@@ -48,6 +48,7 @@ EMPLOYEE_LAYOUT = (
 _WIRE_VARINT, _WIRE_FIXED64, _WIRE_LEN, _WIRE_START_GROUP, _WIRE_END_GROUP, _WIRE_FIXED32 = 0, 1, 2, 3, 4, 5
 _INT32_MIN, _INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 _MAX_FIELD_NUMBER = 2 ** 29 - 1
+_MAX_DEPTH = 100  # of nested groups, as in the protobuf runtime
 
 
 # ------------------------------------------------------------------ encoding
@@ -108,7 +109,7 @@ def _signed(value: int, bits: int) -> int:
     return value - (1 << bits) if value >> (bits - 1) else value
 
 
-def _read_value(buf: bytes, pos: int, number: int, wire: int):
+def _read_value(buf: bytes, pos: int, number: int, wire: int, depth: int = 1):
     """Read one field value after its tag; returns (value, new position)."""
     end = len(buf)
     if wire == _WIRE_VARINT:
@@ -128,6 +129,8 @@ def _read_value(buf: bytes, pos: int, number: int, wire: int):
         return buf[pos:pos + 4], pos + 4
     if wire == _WIRE_START_GROUP:
         # A (deprecated) group: skip fields up to the end tag of the same number.
+        if depth > _MAX_DEPTH:
+            raise WireError("groups nested too deeply")
         while True:
             if pos >= end:
                 raise WireError("unterminated group")
@@ -139,7 +142,7 @@ def _read_value(buf: bytes, pos: int, number: int, wire: int):
                 if inner_number != number:
                     raise WireError("mismatched end of group")
                 return None, pos
-            _, pos = _read_value(buf, pos, inner_number, inner_wire)
+            _, pos = _read_value(buf, pos, inner_number, inner_wire, depth + 1)
     raise WireError(f"unexpected wire type {wire}")
 
 

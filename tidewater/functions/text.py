@@ -28,10 +28,8 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Invoice timestamps such as 3/7/2023 9:05.
 US_DATETIME_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
-# Money and quantities are summed as decimals so totals do not depend on
-# addition order; these are the working types.
-QUANTITY_TYPE = "decimal(18,0)"
-PRICE_TYPE = "decimal(18,6)"
+# Digits after the point that exact parsing keeps; a cell with more of them fails the job.
+FRACTION_DIGITS = 18
 
 
 def trimmed(c: Column | str) -> Column:
@@ -49,11 +47,27 @@ def integer_text(c: Column | str, cast_to: str = "int") -> Column:
     return _when_matches(c, SIGNED_INTEGER, cast_to)
 
 
-def decimal_text(c: Column | str, cast_to: str = PRICE_TYPE) -> Column:
+def decimal_text(c: Column | str, cast_to: str) -> Column:
     """Signed decimal text (at most one point) as ``cast_to``; otherwise NULL."""
     return _when_matches(c, DECIMAL_TEXT, cast_to)
 
 
+def exact_parts(c: Column | str) -> tuple[Column, Column]:
+    """Decimal text as two whole numbers: before the point, and after it in units of 1e-18.
+
+    Both are NULL for other text.  A number too long for them raises an error.
+    """
+    t = trimmed(c)
+    valid = t.rlike(DECIMAL_TEXT)
+    sign = F.when(t.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    digits = F.regexp_replace(t, "^[+-]", "")
+    whole, after = F.split_part(digits, F.lit("."), F.lit(1)), F.regexp_replace(F.split_part(digits, F.lit("."), F.lit(2)), "0+$", "")
+    after = F.when(F.length(after) > FRACTION_DIGITS, F.raise_error(F.concat(F.lit("too many digits: "), t)).cast("string")).otherwise(
+        F.rpad(after, FRACTION_DIGITS, "0"))
+    number = lambda text: (F.concat(F.lit("0"), text).cast("decimal(19,0)") * sign).cast("decimal(19,0)")
+    return F.when(valid, number(whole)), F.when(valid, number(after))
+
+
 def float_text(c: Column | str) -> Column:
     """Decimal text as the nearest 32-bit float; otherwise NULL."""
     return _when_matches(c, DECIMAL_TEXT, "float")

@@ -1,26 +1,10 @@
-"""Joins with explicit key handling, bounded broadcasts and ranked top-k."""
+"""Joins with explicit key handling and ranked top-k."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default row bound under which a dimension may be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``dim`` for a broadcast join only if it has at most ``max_rows`` rows.
-
-    The bound is checked with a count (metadata-only on plain Parquet
-    scans).  Over the bound the dimension is returned unchanged and the
-    optimizer falls back to a shuffled sort-merge join.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def join_keep_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
                    left_key_as: str, right_key_as: str) -> DataFrame:
     """Equi-join that keeps both key columns under distinct names.

@@ -20,6 +20,7 @@ from tidewater.sources.warehouse import Warehouse, scratch_warehouse
 CASE_COLUMNS = ["iso_code", "continent", "location", "date", "total_cases",
                 "new_cases", "total_deaths", "new_deaths", "population"]
 CASE_SCHEMA = ", ".join(f"{c} string" for c in CASE_COLUMNS)
+DATED_SCHEMA = CASE_SCHEMA + ", report_date string"
 
 
 # ---------------------------------------------------------------- coverage
@@ -69,11 +70,11 @@ FROM case_reports WHERE continent = 'Asia' GROUP BY location
 def convert_to_partitioned_parquet(reports: DataFrame, path: str) -> DataFrame:
     """Write the reports as Parquet with one folder per report date; read them back.
 
-    The declared text schema keeps ``date`` as written when read back, and
-    the columns come back in their original order.
+    Folders are named by ``report_date``, a copy of ``date``.  The dates themselves
+    stay in the files, where empty text and NULL differ.
     """
-    files.write_partitioned(reports.select(*CASE_COLUMNS), path, ["date"])
-    return files.read_partitioned(reports.sparkSession, path, CASE_SCHEMA).select(*CASE_COLUMNS)
+    files.write_partitioned(reports.select(*CASE_COLUMNS, F.col("date").alias("report_date")), path, ["report_date"])
+    return files.read_partitioned(reports.sparkSession, path, DATED_SCHEMA).select(*CASE_COLUMNS)
 
 
 CASE_REPORTS_TO_PARQUET_SQL = f"SELECT {', '.join(CASE_COLUMNS)} FROM case_reports"
@@ -86,8 +87,8 @@ def read_month(spark: SparkSession, path: str, year: str, month: str) -> DataFra
     just the folders of that month (``PartitionFilters`` in the plan).
     """
     prefix = f"{year}-{month}-"
-    return (files.read_partitioned(spark, path, CASE_SCHEMA)
-            .where(F.col("date").startswith(prefix))
+    return (files.read_partitioned(spark, path, DATED_SCHEMA)
+            .where(F.col("report_date").startswith(prefix))
             .select(*CASE_COLUMNS))
 
 
@@ -205,8 +206,6 @@ def run_continent_case_coverage(spark: SparkSession, folder: str, continent: str
 def run_case_reports_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     reports = read_table(spark, folder, "case_reports").select(*CASE_COLUMNS)
     path = fresh_path(spark, "case-reports-by-date")
-    files.write_partitioned(reports, path, ["date"])
-    # A second conversion replaces the first one entirely.
     return convert_to_partitioned_parquet(reports, path)
 
 

@@ -35,14 +35,22 @@ _VALUED_LINES_SQL = f"""
 
 
 def valued_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_value``: exact Quantity x UnitPrice, NULL unless both are clean."""
-    q = text.integer_text("Quantity", text.QUANTITY_TYPE)
-    p = text.decimal_text("UnitPrice", text.PRICE_TYPE)
-    return lines.withColumn("line_value", q * p)
+    """Add ``line_value``: exact Quantity x UnitPrice, NULL unless both are clean.
+
+    The value is in two whole parts, units and units of 1e-18, so that no price is
+    rounded and no order of addition matters.  A clean number too long for them raises
+    an error.
+    """
+    q = F.when(text.trimmed("Quantity").rlike(text.SIGNED_INTEGER), text.trimmed("Quantity").cast("decimal(19,0)"))
+    whole, after = text.exact_parts("UnitPrice")
+    value = F.struct((q * whole).alias("units"), (q * after).alias("parts"))
+    return lines.withColumn("line_value", F.when(q.isNotNull() & whole.isNotNull(), value))
 
 
 def _money(c):
-    return F.sum(c).cast("double")
+    """The sum of values in two parts as the nearest double."""
+    units, parts = F.sum(f"{c}.units"), F.sum(f"{c}.parts")
+    return units.cast("double") + parts.cast("double") / 10**text.FRACTION_DIGITS
 
 
 # ---------------------------------------------------------------- revenue
@@ -55,25 +63,13 @@ def revenue_by_country(lines: DataFrame) -> DataFrame:
             .orderBy(F.col("revenue").desc_nulls_last()))
 
 
-# The same job written as Spark SQL over a temporary view of the raw lines.
-REVENUE_BY_COUNTRY_SPARK_SQL = r"""
-SELECT Country,
-       CAST(SUM(CASE WHEN q RLIKE '^[+-]?[0-9]+$' THEN try_cast(q AS DECIMAL(18,0)) END
-                * CASE WHEN p RLIKE '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$' THEN try_cast(p AS DECIMAL(18,6)) END)
-            AS DOUBLE) AS revenue
-FROM (SELECT Country,
-             regexp_replace(Quantity, '^[\\t\\n\\x0B\\f\\r ]+|[\\t\\n\\x0B\\f\\r ]+$', '') AS q,
-             regexp_replace(UnitPrice, '^[\\t\\n\\x0B\\f\\r ]+|[\\t\\n\\x0B\\f\\r ]+$', '') AS p
-      FROM {view})
-GROUP BY Country
-ORDER BY revenue DESC NULLS LAST
-"""
-
+def query_csv(spark: SparkSession, path: str, query: str = "SELECT * FROM retail", view: str = "retail") -> DataFrame:
+    """Run a SQL query over headered CSV files of retail lines, seen as text in a temporary view."""
+    from tidewater.sources import files
 
-def revenue_by_country_sql(lines: DataFrame, view: str = "retail_lines") -> DataFrame:
-    """:func:`revenue_by_country` as Spark SQL over a temporary view of the lines."""
-    lines.createOrReplaceTempView(view)
-    return lines.sparkSession.sql(REVENUE_BY_COUNTRY_SPARK_SQL.format(view=view))
+    schema = ", ".join(f"{c} string" for c in RETAIL_COLUMNS)
+    files.read_text_csv(spark, path, schema).createOrReplaceTempView(view)
+    return spark.sql(query)
 
 
 REVENUE_BY_COUNTRY_SQL = f"""
@@ -168,10 +164,10 @@ GROUP BY Country
 
 def stock_avg_unit_price(lines: DataFrame) -> DataFrame:
     """Mean clean unit price per stock code, ordered by code with NULL first."""
-    price = text.decimal_text("UnitPrice", text.PRICE_TYPE)
-    return (lines.withColumn("p", price)
+    whole, after = text.exact_parts("UnitPrice")
+    return (lines.withColumn("p", F.when(whole.isNotNull(), F.struct(whole.alias("units"), after.alias("parts"))))
             .groupBy("StockCode")
-            .agg((F.sum("p").cast("double") / F.count("p")).alias("avg_unit_price"))
+            .agg((_money("p") / F.count("p")).alias("avg_unit_price"))
             .orderBy(F.col("StockCode").asc_nulls_first()))
 
 
@@ -413,12 +409,11 @@ def run_retail_schema_document_scan(spark: SparkSession, folder: str) -> DataFra
 
 
 def load_typed(lines: DataFrame, warehouse, quarantine_path: str, table: str = "retail") -> DataFrame:
-    """Drop and recreate the typed table; rows with unreadable cells go to quarantine.
+    """Replace the typed table with its declared columns; rows with unreadable cells go to quarantine.
 
     Returns the typed table as read back from the warehouse.
     """
     good, bad = split_typed_lines(lines)
-    warehouse.drop(table)
     warehouse.replace(good, table)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return warehouse.read(table)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tidewater.operators.relational import bounded_broadcast, join_unique_dimension, ranked_top
+from tidewater.operators.relational import join_unique_dimension, ranked_top
 from tidewater.plans import read_table
 from tidewater.session import fresh_path
 from tidewater.sources import files
@@ -23,9 +23,6 @@ PURCHASE_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "price"
 PURCHASE_TOTALS_SCHEMA = ("order_id bigint, customer_id bigint, product_id bigint, quantity int, "
                           "price float, total_price double")
 
-# Products are a catalog of at most a few thousand rows.
-PRODUCT_BROADCAST_ROWS = 100_000
-
 
 def line_total():
     return F.col("quantity") * F.col("price").cast("double")
@@ -126,16 +123,12 @@ def star_join(purchases: DataFrame, customers: DataFrame, products: DataFrame,
     """One wide row per purchase with a known customer and product.
 
     ``strategy``: ``auto`` lets the optimizer choose from table statistics,
-    ``broadcast`` ships each dimension whole when its row count is under a
-    bound, ``merge`` forces shuffled sort-merge joins.  All give the same
-    rows.  Colliding names get a ``customer_``/``product_`` prefix.
+    ``merge`` forces shuffled sort-merge joins.  Both give the same rows.  Colliding names get a ``customer_``/``product_`` prefix.
     """
     cust = customers.select("customer_id", F.col("name").alias("customer_name"), "email")
     prod = products.select("product_id", F.col("name").alias("product_name"),
                            F.col("price").alias("product_price"))
-    if strategy == "broadcast":
-        cust, prod = bounded_broadcast(cust), bounded_broadcast(prod, PRODUCT_BROADCAST_ROWS)
-    elif strategy == "merge":
+    if strategy == "merge":
         cust, prod = cust.hint("merge"), prod.hint("merge")
     return (purchases.join(cust, "customer_id").join(prod, "product_id")
             .select("order_id", "customer_id", "product_id", "quantity", "price",
@@ -154,9 +147,9 @@ def product_revenue_top(purchases: DataFrame, products: DataFrame, n: int = 10)
     """The ``n`` products with the largest revenue, ranked, with their names.
 
     Revenue is aggregated per product first (map-side partial sums), then
-    joined to the bounded catalog, so the join sees one row per product.
+    joined to the catalog, so the join sees one row per product.
     """
-    names = bounded_broadcast(products.select("product_id", "name"), PRODUCT_BROADCAST_ROWS)
+    names = products.select("product_id", "name")
     revenue = (purchases.where(F.col("quantity").isNotNull() & F.col("price").isNotNull())
                .groupBy("product_id").agg(F.sum(line_total()).alias("revenue"))
                .join(names, "product_id"))

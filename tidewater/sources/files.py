@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 def read_text_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Headered CSV with every column kept as text (no inference, no trimming).
 
-    Empty cells, quoted or not, read as NULL.
+    An empty cell is NULL and a quoted empty one an empty text.  Quoted cells may hold
+    line breaks, so each file is read by one task.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("nullValue", "\u0000").option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)

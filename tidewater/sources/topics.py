@@ -11,8 +11,6 @@ same code runs on
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,27 +19,18 @@ TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset b
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
-def _stored_location(path: str) -> tuple[str, str | None]:
-    """Split a stored-topic path into (folder, file name filter or None)."""
-    if path.endswith(".parquet"):
-        return os.path.dirname(path), os.path.basename(path)
-    return path, None
-
-
 def read_stored_topic(spark: SparkSession, path: str) -> DataFrame:
     """Bounded read of a stored topic (one Parquet file or a folder)."""
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
 def stream_stored_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a stored topic; each newly landed file is new input."""
-    folder, name = _stored_location(path)
+    """Stream a stored topic, one file or a folder; each newly landed file is new input."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # File streams refuse the path of a single file but take a pattern that matches it.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path)
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",

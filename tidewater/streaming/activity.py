@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tidewater.streaming.runner import (SAME_BATCH_WATERMARK, drain, read_batches, read_latest_batch,
+from tidewater.streaming.runner import (SAME_BATCH_WATERMARK, drain, read_batches, read_latest_batch, read_output,
                                         session_settings, to_batch_folders, to_files)
 
 READING_SCHEMA = StructType([
@@ -35,12 +35,10 @@ READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
 def batch_scan(spark: SparkSession, landing: str) -> tuple[DataFrame, StructType]:
     """Read all landed files as one batch table; its schema is what streams use.
 
-    The schema is inferred from the files, then restricted to the reading
-    columns in their documented order (landing-folder partition columns
-    are not readings).
+    Columns have their declared types, also where all their values are missing;
+    landing-folder partition columns are not readings.
     """
-    raw = spark.read.json(landing)
-    table = raw.select(*[c for c in READING_COLUMNS])
+    table = spark.read.schema(READING_SCHEMA).json(landing).select(*READING_COLUMNS)
     return table, table.schema
 
 
@@ -108,21 +106,21 @@ def run_append(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     before each batch (see ``SAME_BATCH_WATERMARK``).
     """
     with session_settings(stream.sparkSession, SAME_BATCH_WATERMARK):
-        drain(to_files(stream, out), checkpoint, spark=stream.sparkSession)
-    return stream.sparkSession.read.parquet(out)
+        drain(to_files(stream, out), checkpoint)
+    return read_output(stream.sparkSession, out, stream.schema)
 
 
 def run_complete(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drain a complete-mode query; return the result after the last batch."""
     with session_settings(stream.sparkSession, SAME_BATCH_WATERMARK):
-        drain(to_batch_folders(stream, out, "complete"), checkpoint, spark=stream.sparkSession)
-    return read_latest_batch(stream.sparkSession, out)
+        drain(to_batch_folders(stream, out, "complete"), checkpoint)
+    return read_latest_batch(stream.sparkSession, out, stream.schema)
 
 
 def run_update(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drain an update-mode query; return every batch's updated rows."""
-    drain(to_batch_folders(stream, out, "update"), checkpoint, spark=stream.sparkSession)
-    return read_batches(stream.sparkSession, out)
+    drain(to_batch_folders(stream, out, "update"), checkpoint)
+    return read_batches(stream.sparkSession, out, stream.schema)
 
 
 def record_schema(spark: SparkSession, schema: StructType, path: str) -> None:

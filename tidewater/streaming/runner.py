@@ -14,8 +14,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+TURN_COLUMN = "turn"
 
 # Late rows are tested against the watermark of the batch before (the one
 # eviction uses), not one batch further back as chained stateful operators
@@ -51,38 +53,22 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Shuffle partitions for a new streaming query: at most one per task slot.
-
-    Every micro-batch runs every state partition, so partitions beyond the
-    cluster's task slots only add waves of tiny tasks to each batch.  The
-    number is fixed in the checkpoint when the query first starts.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slots = spark.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": str(max(1, min(configured, slots)))}
-
-
 def drain(writer: DataStreamWriter, checkpoint: str, processing_time: str | None = None,
-          query_name: str | None = None, spark: SparkSession | None = None) -> None:
+          query_name: str | None = None) -> None:
     """Start a query, let it process all input available now, then stop it.
 
     Without ``processing_time`` the query uses the ``availableNow`` trigger
     (honours per-trigger limits, ends by itself).  With it, the query runs
     on that fixed interval until everything present has been processed.
-    The query is always stopped, also on failure; its failure is raised.
-    Given the ``spark`` session, a new query starts with
-    :func:`state_partitions`.
+    The query is always stopped, also on failure; its failure is raised.  The
+    session's shuffle partitions fix the number of state partitions for good
+    when a query first starts.
     """
     w = writer.option("checkpointLocation", checkpoint)
     if query_name:
         w = w.queryName(query_name)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
-    if spark is not None:
-        with session_settings(spark, state_partitions(spark)):
-            query = w.start()
-    else:
-        query = w.start()
+    query = w.start()
     try:
         if processing_time:
             query.processAllAvailable()
@@ -114,27 +100,45 @@ def per_batch_folders(path: str):
     return write
 
 
+def latest_two_folders(path: str):
+    """A ``foreachBatch`` function keeping only the newest two complete results.
+
+    Batches take turns between two folders, so storage stays bounded and the
+    result before stays readable while a new one is written.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumns({BATCH_COLUMN: F.lit(batch_id).cast("bigint"), TURN_COLUMN: F.lit(batch_id % 2)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(TURN_COLUMN).parquet(path))
+    return write
+
+
 def to_batch_folders(stream: DataFrame, path: str, mode: str) -> DataStreamWriter:
-    """Update- or complete-mode sink keeping every micro-batch's rows."""
-    return stream.writeStream.outputMode(mode).foreachBatch(per_batch_folders(path))
+    """Update-mode sink keeping every micro-batch's rows, or complete-mode sink keeping the newest."""
+    write = latest_two_folders(path) if mode == "complete" else per_batch_folders(path)
+    return stream.writeStream.outputMode(mode).foreachBatch(write)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All committed micro-batch outputs with their ``batch_id``."""
-    return spark.read.parquet(path)
+def read_output(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A stream's stored rows.  With its ``schema``, a stream that wrote nothing has no rows."""
+    if schema is None:
+        return spark.read.parquet(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The output of the newest committed micro-batch (a complete-mode result).
+def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """All committed micro-batch outputs with their ``batch_id``; ``schema`` is that of the stream."""
+    return read_output(spark, path, schema and StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())]))
 
-    Only the newest batch folder is scanned: the batch id is a partition
-    column, so the filter prunes the others.
-    """
-    batches = read_batches(spark, path)
+
+def read_latest_batch(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The output of the newest committed micro-batch (a complete-mode result)."""
+    batches = read_batches(spark, path, schema)
     newest = batches.agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is None:
-        return batches.drop(BATCH_COLUMN).limit(0)
-    return batches.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
+    return batches.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN, TURN_COLUMN)
 
 
 def snapshot(changelog: DataFrame, keys: list[str]) -> DataFrame:

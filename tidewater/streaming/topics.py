@@ -10,20 +10,18 @@ grows with the number of distinct keys, as these tables require.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.payloads import decode_employees, decode_orders
 from tidewater.plans.employees import LOG_ORDER, latest_value_aggregates
 from tidewater.streaming.runner import (BATCH_COLUMN, drain, per_batch_folders, read_batches,
-                                        read_latest_batch, snapshot, to_batch_folders, to_files)
+                                        read_latest_batch, read_output, snapshot, to_batch_folders, to_files)
+
 
-# Ship this module's functions to Python workers by value, so workers do not
-# need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+#: Epoch seconds of the first and the last second that a timestamp can hold.
+TIMESTAMP_SECONDS = (-62135596800, 253402300799)
 
 
 # ---------------------------------------------------------------- orders
@@ -42,9 +40,10 @@ def hourly_revenue(messages: DataFrame) -> DataFrame:
     """Orders and revenue per hour of order time ``ts`` (epoch seconds, UTC).
 
     No watermark: every message counts however late it arrives, so window
-    state is kept for the life of the query.
+    state is kept for the life of the query.  A ``ts`` outside the years 1 to
+    9999, such as one in nanoseconds, has no hour and is left out.
     """
-    dec = decode_orders(messages, keep=()).where(F.col("ts").isNotNull() & F.col("price").isNotNull())
+    dec = decode_orders(messages, keep=()).where(F.col("ts").between(*TIMESTAMP_SECONDS) & F.col("price").isNotNull())
     timed = dec.withColumn("event_time", F.timestamp_seconds("ts"))
     return (timed.groupBy(F.window("event_time", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue"))
@@ -78,9 +77,9 @@ def start_continuous(decoded: DataFrame, checkpoint: str, interval: str = "1 sec
 
 def run_live_average_price(stream: DataFrame, out: str, checkpoint: str, interval: str = "10 seconds"):
     """Emit changed averages every ``interval``; return (current table, per-trigger updates)."""
-    drain(to_batch_folders(average_price(stream), out, "update"), checkpoint, processing_time=interval,
-          spark=stream.sparkSession)
-    updates = read_batches(stream.sparkSession, out)
+    prices = average_price(stream)
+    drain(to_batch_folders(prices, out, "update"), checkpoint, processing_time=interval)
+    updates = read_batches(stream.sparkSession, out, prices.schema)
     return snapshot(updates, ["furniture"]), updates
 
 
@@ -106,19 +105,18 @@ def department_mean_salary(messages: DataFrame) -> DataFrame:
 def maintain(table: DataFrame, keys: list[str], changelog: str, checkpoint: str,
              processing_time: str | None = None) -> DataFrame:
     """Run an update-mode keyed table into a changelog; return its current snapshot."""
-    drain(to_batch_folders(table, changelog, "update"), checkpoint, processing_time=processing_time,
-          spark=table.sparkSession)
-    return snapshot(read_batches(table.sparkSession, changelog), keys)
+    drain(to_batch_folders(table, changelog, "update"), checkpoint, processing_time=processing_time)
+    return snapshot(read_batches(table.sparkSession, changelog, table.schema), keys)
 
 
 def run_appended(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    drain(to_files(stream, out), checkpoint, spark=stream.sparkSession)
-    return stream.sparkSession.read.parquet(out)
+    drain(to_files(stream, out), checkpoint)
+    return read_output(stream.sparkSession, out, stream.schema)
 
 
 def run_complete(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    drain(to_batch_folders(stream, out, "complete"), checkpoint, spark=stream.sparkSession)
-    return read_latest_batch(stream.sparkSession, out)
+    drain(to_batch_folders(stream, out, "complete"), checkpoint)
+    return read_latest_batch(stream.sparkSession, out, stream.schema)
 
 
 def read_snapshot(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
@@ -126,45 +124,6 @@ def read_snapshot(spark: SparkSession, changelog: str, keys: list[str]) -> DataF
     return snapshot(read_batches(spark, changelog), keys)
 
 
-CHANGE_SCHEMA = "src_partition int, src_offset bigint, department string, avg_salary double"
-_MEAN_STATE = "total bigint, n bigint"
-
-
-def _department_changes(key, frames, state):
-    """Per department and micro-batch: running mean after each message, in log order.
-
-    Holds one department's rows of one micro-batch (bounded by the
-    trigger's size limit) plus two numbers of state.
-    """
-    import pandas as pd
-
-    total, n = state.get if state.exists else (0, 0)
-    rows = pd.concat(list(frames), ignore_index=True).sort_values(["timestamp", "partition", "offset"])
-    salary = rows["salary"]
-    totals = salary.fillna(0).cumsum() + total
-    counts = salary.notna().astype("int64").cumsum() + n
-    means = (totals / counts.where(counts > 0)).astype("Float64")
-    state.update((int(totals.iloc[-1]), int(counts.iloc[-1])))
-    yield pd.DataFrame({"src_partition": rows["partition"].astype("int32"), "src_offset": rows["offset"],
-                        "department": key[0], "avg_salary": means})
-
-
-def salary_changes(messages: DataFrame) -> DataFrame:
-    """Streaming changelog: every message's department mean salary so far.
-
-    A custom stateful operator keeps (sum, count) per department across
-    micro-batches; within a batch the messages are taken in log order.
-    Input must arrive in log order across batches (a topic read in offset
-    order with one partition, or landed files in time order).
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    dec = (decode_employees(messages, keep=LOG_ORDER).where(F.col("department").isNotNull())
-           .select(*LOG_ORDER, "department", "salary"))
-    return dec.groupBy("department").applyInPandasWithState(
-        _department_changes, CHANGE_SCHEMA, _MEAN_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 def drop_redeliveries(messages: DataFrame, max_delay: str = "10 minutes") -> DataFrame:
     """Streaming: orders with redelivered copies removed, state bounded by a watermark.
 
@@ -196,6 +155,9 @@ def first_copies(messages: DataFrame) -> DataFrame:
                                                        *[F.col(f"m.{c}").alias(c) for c in rest])
 
 
+CHANGE_SCHEMA = "src_partition int, src_offset bigint, department string, avg_salary double"
+
+
 def _totals_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
     """The per-department totals stored by the newest batch before ``batch_id``."""
     from pyspark.errors import AnalysisException
@@ -249,5 +211,5 @@ def export_salary_changes(messages: DataFrame, changelog: str, state: str, check
             (F.coalesce("start_count", F.lit(0)) + F.coalesce("c", F.lit(0))).cast("bigint").alias("start_count")),
             batch_id)
 
-    drain(messages.writeStream.foreachBatch(process), checkpoint, processing_time=processing_time, spark=spark)
-    return read_batches(spark, changelog)
+    drain(messages.writeStream.foreachBatch(process), checkpoint, processing_time=processing_time)
+    return read_batches(spark, changelog, StructType.fromDDL(CHANGE_SCHEMA))

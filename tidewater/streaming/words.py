@@ -34,8 +34,8 @@ def running_word_count(spark: SparkSession, landing: str, out: str, checkpoint:
                        files_per_trigger: int | None = 10, file_format: str = "json") -> DataFrame:
     """Cumulative count per space-separated word; the table after the last batch."""
     counts = word_counts(line_stream(spark, landing, files_per_trigger, file_format))
-    drain(to_batch_folders(counts, out, "complete"), checkpoint, spark=spark)
-    return read_latest_batch(spark, out)
+    drain(to_batch_folders(counts, out, "complete"), checkpoint)
+    return read_latest_batch(spark, out, counts.schema)
 
 
 def word_count_per_batch(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -53,5 +53,5 @@ def word_count_per_batch(spark: SparkSession, landing: str, out: str, checkpoint
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         write(word_counts_per_file(batch), batch_id)
 
-    drain(lines.writeStream.foreachBatch(count_batch), checkpoint, spark=spark)
-    return read_batches(spark, out).drop("batch_id")
+    drain(lines.writeStream.foreachBatch(count_batch), checkpoint)
+    return read_batches(spark, out, word_counts_per_file(lines).schema).drop("batch_id")
