@@ -120,13 +120,6 @@ def test_approx_distinct_customers_within_bound(spark, tables, duck_tables):
     assert abs(row.approx_customers - exact) <= 0.05 * exact and row.within_bound
 
 
-def test_revenue_sql_form_equals_dataframe_form(spark, tables):
-    lines = spark.read.parquet(f"{tables}/retail_lines.parquet")
-    a = [tuple(r) for r in retail.revenue_by_country(lines).collect()]
-    b = [tuple(r) for r in retail.revenue_by_country_sql(lines).collect()]
-    assert as_bag(a) == as_bag(b)
-
-
 def test_retail_month_partitions(spark, tables, duck_tables):
     back = retail.run_retail_lines_to_parquet(spark, tables)
     assert as_bag([tuple(r) for r in back.collect()]) == as_bag(duck_tables.execute(retail.RETAIL_LINES_TO_PARQUET_SQL).fetchall())

@@ -41,7 +41,7 @@ CELLS = ["12", " 12", "12 ", "\t-3\n", "+7", "1,000", "1.5", "NaN", "N/A", "", "
 def test_integer_and_decimal_cells(spark):
     df = spark.createDataFrame([(c,) for c in CELLS], "c string")
     rows = df.select("c", text.integer_text("c", "int").alias("i"),
-                     text.decimal_text("c").alias("d")).collect()
+                     text.decimal_text("c", "decimal(18,6)").alias("d")).collect()
     for r in rows:
         assert r.i == python_integer(r.c), r
         want = python_decimal(r.c)
