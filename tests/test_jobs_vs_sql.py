@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tests.conftest import TABLES, as_bag
-from tidewater.plans import activity, cases, employees, orders, retail, shop, streams, words
+from tidewater.plans import activity, cases, customers, employees, orders, retail, shop, streams, words
 
 JOBS = [
     (retail.run_revenue_by_country, retail.REVENUE_BY_COUNTRY_SQL),
@@ -65,6 +65,11 @@ JOBS = [
     (activity.run_activity_axis_stats, activity.ACTIVITY_AXIS_STATS_SQL),
     (activity.run_activity_label_count, activity.ACTIVITY_LABEL_COUNT_SQL),
     (activity.run_activity_late_readings, activity.ACTIVITY_LATE_READINGS_SQL),
+    (customers.run_cohort_retention, customers.COHORT_RETENTION_SQL),
+    (customers.run_customer_segments, customers.CUSTOMER_SEGMENTS_SQL),
+    (customers.run_product_affinity, customers.PRODUCT_AFFINITY_SQL),
+    (cases.run_case_weekly_trend, cases.CASE_WEEKLY_TREND_SQL),
+    (employees.run_employee_history, employees.EMPLOYEE_HISTORY_SQL),
 ]
 
 

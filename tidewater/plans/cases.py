@@ -8,7 +8,7 @@ not numbers of cases.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import text
@@ -192,6 +192,38 @@ WHERE d IS NOT NULL GROUP BY location
 """
 
 
+def weekly_trend(reports: DataFrame) -> DataFrame:
+    """Daily new cases of each location, smoothed over seven days and per million people.
+
+    Days without a figure are left out of the means.  A location has one row for each
+    day before the windows run.
+    """
+    population = text.count_text("population", signed=True)
+    days = (reports.groupBy("location", text.iso_date("date").alias("date"))
+            .agg(F.max(text.count_text("new_cases", signed=True)).alias("new_cases"),
+                 F.max(F.when(population > 0, population)).alias("population")))
+    place = Window.partitionBy("location")
+    by_day = place.orderBy(F.unix_date("date"))
+    return (days.withColumns({"people": F.max("population").over(place),
+                              "avg_7d": F.avg("new_cases").over(by_day.rangeBetween(-6, 0)),
+                              "previous_avg_7d": F.avg("new_cases").over(by_day.rangeBetween(-13, -7))})
+            .where(F.col("date").isNotNull() & F.col("new_cases").isNotNull())
+            .select("location", "date", "new_cases", "avg_7d", "previous_avg_7d",
+                    (F.col("avg_7d") * 1_000_000 / F.col("people")).alias("per_million")))
+
+
+CASE_WEEKLY_TREND_SQL = f"""
+WITH r AS (SELECT location, {_SQL_DATE} AS d, {_sql_count('new_cases', True)} AS n, {_sql_count('population', True)} AS p FROM case_reports),
+     f AS (SELECT location, d, MAX(n) AS n FROM r WHERE d IS NOT NULL AND n IS NOT NULL GROUP BY location, d),
+     q AS (SELECT location, MAX(p) FILTER (WHERE p > 0) AS people FROM r GROUP BY location),
+     a AS (SELECT *, AVG(n) OVER (PARTITION BY location ORDER BY d RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS avg_7d,
+                  AVG(n) OVER (PARTITION BY location ORDER BY d RANGE BETWEEN INTERVAL 13 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING) AS previous_avg_7d
+           FROM f)
+SELECT a.location, d AS date, n AS new_cases, avg_7d, previous_avg_7d, avg_7d * 1000000 / people AS per_million
+FROM a JOIN q ON a.location IS NOT DISTINCT FROM q.location
+"""
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_case_coverage_by_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,3 +262,7 @@ def run_location_max_new_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_location_first_case_date(spark: SparkSession, folder: str) -> DataFrame:
     return first_case_date(read_table(spark, folder, "case_reports"))
+
+
+def run_case_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_trend(read_table(spark, folder, "case_reports"))
