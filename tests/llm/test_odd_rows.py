@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,26 @@ def test_near_copies_chain_to_the_smallest_id(documents):
         9: (6, False), 8: (6, False), 7: (6, False), 6: (6, True), 1: (1, True)}
 
 
+def test_every_link_is_found_in_crowded_buckets(documents):
+    # Texts made up for this test: a long common template and a few words of their own, in pairs that share about 80 per cent.
+    rng = random.Random(5)
+    template = [f"t{k}" for k in range(330)]
+    texts = []
+    for pair in range(150):
+        own = [f"p{pair}-{k}" for k in range(34)]
+        for side in "ab":
+            texts.append(" ".join(template + own + [f"{side}{pair}-{k}" for k in range(rng.choice((44, 45, 46)))]))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [group[a] if g == group[b] else g for g in group]
+    assert 150 < len(set(group)) < 300
+    got = near_duplicates.group_near_duplicates(documents(*[(i, t, None, None) for i, t in enumerate(texts)]))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+
+
 def test_mixed_text_ends_at_the_exact_word(documents):
     mixed = mixing.mixed_documents(documents((1, "  a b\tc  d", None, "s")), share=1.5, most=2.0, n_chars="n_chars").collect()
     assert sorted((r.text, r.n_chars) for r in mixed) == [("  a b", 5), ("  a b\tc  d", None)]
