@@ -133,3 +133,20 @@ def test_quotes_link_replies(spark):
     assert [tuple(r) for r in got] == [(1, 0, 1, None, "Shall we meet?\nOn Monday."), (1, 1, 2, 1, "Yes."), (1, 2, 3, 2, "Where?"),
                                        (4, 0, 4, None, None), (5, 0, 5, None, "Hello")]
     assert quotes.rebuild_conversations(spark.createDataFrame([], "message_id long, text string")).where(F.lit(True)).count() == 0
+
+
+def test_quotes_of_common_lines_stay_in_their_conversation(spark):
+    # Messages made up for this test: the second conversation repeats the first, and many write the same thanks.
+    sent = [(1, "Is it open?"), (2, "> Is it open?\nThanks!"), (3, "> > Is it open?\n> Thanks!\nBye."),
+            (11, "Is it open?"), (12, "> Is it open?\nThanks!"), (13, "Other news"), (14, "> Other news\nThanks!"),
+            (15, "> > Is it open?\n> Thanks!\nBye."), (16, "> Thanks!\nWelcome."), (17, "Thanks!\nSee you."), (18, "> Thanks!\n> See you.\nYes."),
+            (19, "> Yes.\nYes.")]
+    links = quotes.reply_links(spark.createDataFrame(sent, "id long, text string").repartition(5))
+    assert {r.id: r.reply_to for r in links.collect()} == {2: 1, 3: 2, 12: 11, 14: 13, 15: 12, 16: 14, 18: 17, 19: 18}
+
+
+def test_a_line_in_many_messages_keeps_its_latest_writer(spark):
+    # Messages made up for this test.
+    sent = spark.range(1, 4001).select("id", F.expr("if(id % 2 = 1, 'Thanks!', '> Thanks!\\nWelcome.')").alias("text"))
+    links = quotes.reply_links(sent)
+    assert links.count() == 2000 and links.where("reply_to != id - 1").count() == 0
