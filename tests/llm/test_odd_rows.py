@@ -150,3 +150,9 @@ def test_a_line_in_many_messages_keeps_its_latest_writer(spark):
     sent = spark.range(1, 4001).select("id", F.expr("if(id % 2 = 1, 'Thanks!', '> Thanks!\\nWelcome.')").alias("text"))
     links = quotes.reply_links(sent)
     assert links.count() == 2000 and links.where("reply_to != id - 1").count() == 0
+
+
+def test_messages_without_an_id_are_kept(spark):
+    # Messages made up for this test.
+    got = quotes.rebuild_conversations(spark.createDataFrame([(None, "> Hello\nAlone"), (1, "Hello")], "message_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == {(None, 0, None, None, "Alone"), (1, 0, 1, None, "Hello")}

@@ -81,11 +81,12 @@ def rebuild_conversations(messages: DataFrame, message_id: str = "message_id", t
 
     ``conversation`` is the message that began it and ``depth`` the number of replies from there,
     so sorting by both puts every reply behind what it answers.  Ids are whole
-    numbers that rise with time; rows without one are left out.  A message that quotes nothing
+    numbers that rise with time; rows without one are conversations of their own, without an id.  A message that quotes nothing
     known, a null text included, begins a conversation.  Rows that repeat an id share its place.
     """
-    chosen = messages.select(F.col(message_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    links = saved(reply_links(chosen), "replies")
+    chosen = messages.select(F.col(message_id).cast("long").alias("id"), F.col(text).alias("text"))
+    known = chosen.where("id is not null")
+    links = saved(reply_links(known), "replies")
     # Every round doubles the distance that "up" has gone towards the beginning.
     ways = saved(links.select("id", F.col("reply_to").alias("up"), F.lit(1).alias("depth")), "ways")
     while True:
@@ -94,6 +95,6 @@ def rebuild_conversations(messages: DataFrame, message_id: str = "message_id", t
             break
         ways = saved(ways.join(above, "up", "left").select(
             "id", F.coalesce("higher", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "ways")
-    placed = chosen.join(links, "id", "left").join(ways, "id", "left")
+    placed = known.join(links, "id", "left").join(ways, "id", "left").unionByName(chosen.where("id is null"), allowMissingColumns=True)
     return placed.select(F.coalesce("up", "id").alias("conversation"), F.coalesce("depth", F.lit(0)).alias("depth"),
                          F.col("id").alias(message_id), "reply_to", _own_text(F.col("text")).alias(text))
