@@ -8,8 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import (language, mixing, near_duplicates, neighbours, packing, quotes, repeated_passages, sketches,
-                           url_rules, warc)
+from tidewater.llm import (divergence, language, mixing, near_duplicates, neighbours, packing, quotes, ranked_search,
+                           repeated_passages, simhash, sketches, url_rules, warc)
 from tidewater.session import fresh_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, id string, block int, part string"
@@ -28,6 +28,7 @@ OPERATORS = {
     "pack": lambda df: packing.pack(df, tokenizer()),
     "edits": sketches.compare_with_edits,
     "language": lambda df: language.identify(df, language.fit(df)),
+    "simhash": simhash.group_by_simhash,
 }
 
 
@@ -156,3 +157,34 @@ def test_messages_without_an_id_are_kept(spark):
     # Messages made up for this test.
     got = quotes.rebuild_conversations(spark.createDataFrame([(None, "> Hello\nAlone"), (1, "Hello")], "message_id long, text string"))
     assert {tuple(r) for r in got.collect()} == {(None, 0, None, None, "Alone"), (1, 0, 1, None, "Hello")}
+
+
+def test_close_fingerprints_chain(spark, documents):
+    # Fingerprints in steps of two bits, one apart from them, and a very long text.
+    values = [(0b0,), (0b11,), (0b1111,), (0b111111 | 1 << 63,), (1 << 40,), (0xFF00FF00FF00FF00 - (1 << 64),)]
+    values = [(v - (1 << 64) if v >= 1 << 63 else v,) for v, in values]
+    links = {frozenset((r.a, r.b)) for r in simhash._links(spark.createDataFrame(values, "value long")).collect()}
+    by_bits = {frozenset((a, b)) for a, in values for b, in values if a != b and ((a ^ b) & (2**64 - 1)).bit_count() <= 2}
+    assert links <= by_bits and {v for link in links for v in link} == {0b0, 0b11, 0b1111, 1 << 40}
+    long = " ".join(f"w{k}" for k in range(60_000))
+    got = simhash.group_by_simhash(documents((3, long, None, None), (2, long, None, None), (5, None, None, None), (4, "  ", None, None)))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {2: 2, 3: 2, 4: 4, 5: 4}
+
+
+def test_sources_without_common_terms(documents):
+    shared = [(i, "alpha Beta beta", "en", "a") for i in range(10)]
+    got = divergence.audit_sources(documents(*shared, (10, None, "en", None), (11, "gamma", None, "a")))
+    found = {(r.lang, r.source, r.part, r.item): (r.value, r["rank"]) for r in got.collect()}
+    # Shares of alpha and beta: 12 and 22 of 34 for source a and the language, one half each for the source without terms.
+    far = sum((p - 500_000_001)**2 // (p + 500_000_001) for p in (1 + 12 * 10**9 // 34, 1 + 22 * 10**9 // 34))
+    assert found == {("en", "a", "pair", ""): (far, 1), ("en", "", "pair", "a"): (far, 1)}
+    assert divergence.audit_sources(documents()).count() == 0
+
+
+def test_search_of_odd_documents(spark, documents):
+    items = spark.createDataFrame([(1, "Red fish"), (1, "blue"), (2, None), (3, "absent"), (None, "red")], "item_id long, text string")
+    index = ranked_search.build_index(documents((9, "red RED", None, None), (8, "red red", None, None), (7, None, None, None), (6, "-", None, None),
+                                                (5, "a blue fish " * 30_000, None, None), (None, "red", None, None)))
+    got = ranked_search.search(index, items).collect()
+    assert [(r.item_id, r["rank"], r.doc_id) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 1, 5), (1, 2, 8), (1, 3, 9)]
+    assert ranked_search.search(ranked_search.build_index(documents()), items).count() == 0

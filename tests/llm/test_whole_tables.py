@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from tidewater.llm import queries
@@ -197,3 +199,63 @@ def test_nearest_vectors(spark, folder):
         assert found == sorted(found, key=lambda f: f[1:])
         hits.append(len(set(best) & {f[2] for f in found}) / 10)
     assert np.mean(hits) >= 0.9
+
+
+def lowered(text):
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+
+
+def test_simhash_groups(spark, folder):
+    prints = {}
+    for d in rows(folder, "documents"):
+        words = WORD.findall(lowered(d["text"]))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[k:k + 3]), 42) for k in range(max(1, len(words) - 2))] if words else []
+        prints[d["doc_id"]] = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    ids = np.array(sorted(prints))
+    value = np.array([prints[i] for i in ids], np.uint64)
+    close, group = np.bitwise_count(value[:, None] ^ value) <= 2, ids
+    while (lower := np.where(close, group, ids.max()).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    got = {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in result(queries.run_simhash_groups(spark, folder))}
+    assert got == {i: (f"{prints[i]:016x}", g) for i, g in zip(ids.tolist(), group.tolist(), strict=True)}
+
+
+def test_source_divergence(spark, folder):
+    used, whole, documents, expected = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter), set()
+    for d in rows(folder, "documents"):
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered(d["text"]))
+        used[d["lang"] or "", d["source"] or ""].update(terms)
+        whole[d["lang"] or ""].update(terms)
+        documents[d["lang"] or ""].update(set(terms))
+    ranked = lambda values, part: {(part, item, -value, k + 1) for k, (value, _, item) in enumerate(sorted((-v, i.encode(), i) for i, v in values.items()))}
+    for lang, total in whole.items():
+        kept = [t for t in total if documents[lang][t] >= 10]
+
+        def shares(times):
+            n = sum(times[t] for t in kept) + 2 * len(kept)
+            return {t: 1 + 10**9 * (times[t] + 2) // n for t in kept}
+
+        far = lambda p, q: (p - q)**2 // (p + q)
+        share, base = {s: shares(times) for (of, s), times in used.items() if of == lang}, shares(total)
+        for source, p in share.items():
+            pairs = {other: sum(far(p[t], q[t]) for t in kept) for other, q in share.items() if other != source}
+            terms = {t: far(p[t], base[t]) for t in kept if used[lang, source][t] and p[t] > base[t]}
+            expected |= {(lang, source, *r) for r in ranked(pairs, "pair")} | {(lang, source, *r) for r in ranked(terms, "term") if r[-1] <= 10}
+    got = [tuple(r[c] for c in ("lang", "source", "part", "item", "value", "rank")) for r in result(queries.run_source_divergence(spark, folder))]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_ranked_search(spark, folder):
+    terms = lambda text: Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lowered(text)))
+    docs = {d["doc_id"]: terms(d["text"]) for d in rows(folder, "documents")}
+    n, length, held = sum(map(bool, docs.values())), sum(c.total() for c in docs.values()), Counter(t for c in docs.values() for t in c)
+    damping = {i: 8 * (10 + 90 * c.total() * n // length) for i, c in docs.items()}
+    expected = set()
+    for item in rows(folder, "benchmark"):
+        scores = Counter()
+        for term in terms(item["text"]):
+            weight = math.floor(1000 * math.log((2 * n + 2) / (2 * held[term] + 1)))
+            scores.update({i: weight * (10**9 * c[term] // (1000 * c[term] + damping[i])) for i, c in docs.items() if c[term]})
+        best = sorted((-score, i) for i, score in scores.items() if score)[:10]
+        expected |= {(item["item_id"], k + 1, i, -score) for k, (score, i) in enumerate(best)}
+    assert sorted(tuple(r.values()) for r in result(queries.run_ranked_search(spark, folder))) == sorted(expected)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, mixing, near_duplicates, neighbours, packing, repeated_passages, sketches, url_rules, warc
+from tidewater.llm import (divergence, language, mixing, near_duplicates, neighbours, packing, ranked_search, repeated_passages,
+                           simhash, sketches, url_rules, warc)
 from tidewater.llm.words import WORD
 from tidewater.session import fresh_path
 
@@ -83,3 +84,19 @@ def run_languages(spark: SparkSession, folder: str) -> DataFrame:
 def run_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every text, and how near they are to an edited version and to the next text."""
     return sketches.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def run_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one apart."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def run_ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, to find where it has leaked into the corpus."""
+    index = ranked_search.build_index(_table(spark, folder, "documents"))
+    return ranked_search.search(index, _table(spark, folder, "benchmark"))
+
+
+def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits at most."""
+    return simhash.group_by_simhash(_table(spark, folder, "documents"))

@@ -143,3 +143,12 @@ def _block(data: np.ndarray, bounds: np.ndarray, rows: range, lower: bool) -> Wo
     np.cumsum((_LOWER_VALUE if lower else _BYTE_VALUE)[data] * up[:n], out=sums[1:])
     word = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(_U))
     return WordBlock(rows, data, start, end, np.searchsorted(start, bounds), word)
+
+
+def term_table(digits: bool) -> bytes:
+    """Table for ``bytes.translate``: A to Z in lower case, and a space for each ASCII character outside of terms.
+
+    Terms are runs of ASCII letters, other characters beyond ASCII and, if asked for, digits.
+    """
+    kept = lambda b: b > 127 or chr(b).isalpha() or digits and chr(b).isdigit()
+    return bytes(b if kept(b) else 32 for b in range(256)).lower()
