@@ -37,6 +37,16 @@ def test_revenue_by_country_by_hand(lines):
     assert got[3] == ("france", None)
 
 
+def test_long_numbers_and_equal_totals(spark):
+    line = lambda country, quantity, price: (None, None, None, quantity, None, price, country, country)
+    rows = [line("long", "1" + "0" * 20, "0." + "0" * 19 + "5"), line("A", "23", "1.12"), line("B", "1", "25.76"), line("huge", "9" * 400, "0.00"),
+            line("C", "-1", "." + "1" * 10), line("C", "1", "." + "1" * 10 + "0" * 30)]
+    lines = spark.createDataFrame(rows, RETAIL_SCHEMA)
+    got = {r.Country: r.revenue for r in retail.revenue_by_country(lines).collect()}
+    assert got == {"long": pytest.approx(5.0), "A": 25.76, "B": 25.76, "huge": 0.0, "C": pytest.approx(0.0, abs=1e-12)}
+    assert [r.CustomerID for r in retail.top_customers_by_revenue(lines).collect()][:2] == ["A", "B"]
+
+
 def test_invoice_and_line_counts(lines):
     assert retail.line_count(lines).first()[0] == 9
     assert retail.cancelled_line_count(lines).first()[0] == 1

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII white space removed around a cell before it is checked.
-EDGE_SPACE = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$"
+EDGE_SPACE = "\t\n\x0B\f\r "
 
 # Optionally signed run of decimal digits.
 SIGNED_INTEGER = r"^[+-]?[0-9]+$"
@@ -28,13 +28,14 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Invoice timestamps such as 3/7/2023 9:05.
 US_DATETIME_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
-# Digits after the point that exact parsing keeps; a cell with more of them fails the job.
-FRACTION_DIGITS = 18
+# The same two with few enough digits for exact products and sums.
+SHORT_INTEGER = r"^[+-]?[0-9]{1,12}$"
+SHORT_DECIMAL = r"^[+-]?([0-9]{1,8}\.?[0-9]{0,10}|\.[0-9]{1,10})$"
 
 
 def trimmed(c: Column | str) -> Column:
     """The cell without surrounding white space."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, EDGE_SPACE, "")
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(EDGE_SPACE))
 
 
 def _when_matches(c: Column | str, pattern: str, cast_to: str, text: Column | None = None) -> Column:
@@ -52,20 +53,22 @@ def decimal_text(c: Column | str, cast_to: str) -> Column:
     return _when_matches(c, DECIMAL_TEXT, cast_to)
 
 
-def exact_parts(c: Column | str) -> tuple[Column, Column]:
-    """Decimal text as two whole numbers: before the point, and after it in units of 1e-18.
+def exact_product(whole: Column, number: Column) -> Column:
+    """Trimmed whole-number text times trimmed decimal text; NULL unless both are clean.
 
-    Both are NULL for other text.  A number too long for them raises an error.
+    The product is a decimal (``exact``) where both numbers are of ordinary length.  Other
+    products are the nearest double (``rest``), so that no cell is too long.
     """
-    t = trimmed(c)
-    valid = t.rlike(DECIMAL_TEXT)
-    sign = F.when(t.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(t, "^[+-]", "")
-    whole, after = F.split_part(digits, F.lit("."), F.lit(1)), F.regexp_replace(F.split_part(digits, F.lit("."), F.lit(2)), "0+$", "")
-    after = F.when(F.length(after) > FRACTION_DIGITS, F.raise_error(F.concat(F.lit("too many digits: "), t)).cast("string")).otherwise(
-        F.rpad(after, FRACTION_DIGITS, "0"))
-    number = lambda text: (F.concat(F.lit("0"), text).cast("decimal(19,0)") * sign).cast("decimal(19,0)")
-    return F.when(valid, number(whole)), F.when(valid, number(after))
+    short = whole.rlike(SHORT_INTEGER) & number.rlike(SHORT_DECIMAL)
+    exact = F.struct((whole.cast("decimal(12,0)") * number.cast("decimal(18,10)")).alias("exact"), F.lit(None).cast("double").alias("rest"))
+    rest = F.struct(F.lit(None).cast("decimal(31,10)").alias("exact"), F.nanvl(whole.cast("double") * number.cast("double"), F.lit(0.0)).alias("rest"))
+    return F.when(short, exact).when(whole.rlike(SIGNED_INTEGER) & number.rlike(DECIMAL_TEXT), rest)
+
+
+def exact_sum(product: str) -> Column:
+    """The sum of a column of products as a double.  Sums that are equal as numbers are equal as doubles."""
+    exact, rest = F.sum(f"{product}.exact").cast("double"), F.sum(f"{product}.rest")
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def float_text(c: Column | str) -> Column:

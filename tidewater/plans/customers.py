@@ -56,25 +56,19 @@ def customer_segments(lines: DataFrame) -> DataFrame:
 
     A score is 1 plus the fifths of all customers that are strictly worse in that
     measure, so equal values score the same.  Cancelled and undated lines count for the
-    value alone.  Values are compared as exact numbers.
+    value alone.
     """
     shared_root(lines.sparkSession)
-    scale = F.lit(10**text.FRACTION_DIGITS).cast("decimal(19,0)")
-    total = lambda part: F.coalesce(F.sum(f"line_value.{part}"), F.lit(0)).cast("decimal(38,0)")
     customers = (valued_lines(lines).where(F.col("CustomerID").isNotNull()).withColumn("day", _purchase_day())
                  .groupBy("CustomerID")
                  .agg(F.max("day").alias("last_purchase"),
                       F.countDistinct(F.when(F.col("day").isNotNull(), F.col("InvoiceNo"))).alias("frequency"),
-                      total("units").alias("units"), total("parts").alias("parts"))
+                      F.coalesce(text.exact_sum("line_value"), F.lit(0.0)).alias("monetary"))
                  .where(F.col("last_purchase").isNotNull())
-                 .withColumn("monetary", F.col("units").cast("double") + F.col("parts").cast("double") / 10**text.FRACTION_DIGITS)
-                 # One form for each number: the parts lie between 0 and a whole unit.
-                 .withColumn("rest", F.pmod("parts", scale))
-                 .withColumn("units", F.col("units") + ((F.col("parts") - F.col("rest")) / scale).cast("decimal(20,0)"))
-                 .drop("parts").checkpoint())
+                 .checkpoint())
     latest, n = customers.agg(F.max("last_purchase"), F.count(F.lit(1))).first()
     scored = customers
-    for name, measure in (("r_score", ["last_purchase"]), ("f_score", ["frequency"]), ("m_score", ["units", "rest"])):
+    for name, measure in (("r_score", ["last_purchase"]), ("f_score", ["frequency"]), ("m_score", ["monetary"])):
         scored = scored.join(rows_before(customers, measure, "worse"), measure).withColumn(
             name, (F.floor(F.col("worse") * 5 / max(n, 1)) + 1).cast("int")).drop("worse")
     return scored.select("CustomerID", "last_purchase", F.date_diff(F.lit(latest).cast("date"), "last_purchase").alias("recency_days"),

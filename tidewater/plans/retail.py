@@ -37,20 +37,10 @@ _VALUED_LINES_SQL = f"""
 def valued_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_value``: exact Quantity x UnitPrice, NULL unless both are clean.
 
-    The value is in two whole parts, units and units of 1e-18, so that no price is
-    rounded and no order of addition matters.  A clean number too long for them raises
-    an error.
+    Values are added up by :func:`tidewater.functions.text.exact_sum`.
     """
-    q = F.when(text.trimmed("Quantity").rlike(text.SIGNED_INTEGER), text.trimmed("Quantity").cast("decimal(19,0)"))
-    whole, after = text.exact_parts("UnitPrice")
-    value = F.struct((q * whole).alias("units"), (q * after).alias("parts"))
-    return lines.withColumn("line_value", F.when(q.isNotNull() & whole.isNotNull(), value))
-
-
-def _money(c):
-    """The sum of values in two parts as the nearest double."""
-    units, parts = F.sum(f"{c}.units"), F.sum(f"{c}.parts")
-    return units.cast("double") + parts.cast("double") / 10**text.FRACTION_DIGITS
+    cells = lines.withColumns({"__quantity": text.trimmed("Quantity"), "__price": text.trimmed("UnitPrice")})
+    return cells.withColumn("line_value", text.exact_product(F.col("__quantity"), F.col("__price"))).drop("__quantity", "__price")
 
 
 # ---------------------------------------------------------------- revenue
@@ -59,7 +49,7 @@ def revenue_by_country(lines: DataFrame) -> DataFrame:
     """Sales value per country as written, largest first, NULL revenues last."""
     return (valued_lines(lines)
             .groupBy("Country")
-            .agg(_money("line_value").alias("revenue"))
+            .agg(text.exact_sum("line_value").alias("revenue"))
             .orderBy(F.col("revenue").desc_nulls_last()))
 
 
@@ -85,7 +75,7 @@ def monthly_revenue_by_country(lines: DataFrame) -> DataFrame:
             .withColumn("month", month)
             .where(F.col("month").isNotNull() & F.col("line_value").isNotNull())
             .groupBy("Country", "month")
-            .agg(_money("line_value").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+            .agg(text.exact_sum("line_value").alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
 MONTHLY_REVENUE_BY_COUNTRY_SQL = f"""
@@ -99,6 +89,33 @@ GROUP BY Country, month
 """
 
 
+def revenue_subtotals(lines: DataFrame) -> DataFrame:
+    """Sales value per country and month, per country, per month and overall, told apart by ``level``.
+
+    Lines are summed once per country and month; the totals are formed from those sums.
+    Lines without a country or a readable date are groups of their own.
+    """
+    month = F.trunc(F.to_date(text.us_datetime("InvoiceDate")), "month")
+    groups = valued_lines(lines).groupBy("Country", month.alias("month")).agg(
+        F.struct(F.sum("line_value.exact").alias("exact"), F.sum("line_value.rest").alias("rest")).alias("value"),
+        F.count("line_value").alias("lines"))
+    country, period = F.col("Country"), F.col("month")
+    level = F.element_at(F.array(*map(F.lit, ("country_month", "country", "month", "all"))), (F.grouping_id() + 1).cast("int"))
+    return groups.groupingSets([[country, period], [country], [period], []], country, period).agg(
+        level.alias("level"), text.exact_sum("value").alias("revenue"), F.sum("lines").alias("lines")).select(
+        "level", "Country", "month", "revenue", "lines")
+
+
+REVENUE_SUBTOTALS_SQL = f"""
+SELECT ['country_month', 'country', 'month', 'all'][GROUPING(Country, month) + 1] AS level, Country, month,
+       CAST(SUM(line_value) AS DOUBLE) AS revenue, COUNT(line_value) AS lines
+FROM (SELECT *, CAST(date_trunc('month', CASE WHEN regexp_matches(InvoiceDate, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}$')
+                     THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END) AS DATE) AS month
+      FROM ({_VALUED_LINES_SQL}))
+GROUP BY GROUPING SETS ((Country, month), (Country), (month), ())
+"""
+
+
 def top_customers_by_revenue(lines: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` customers with the highest sales value, ranked 1..n.
 
@@ -108,7 +125,7 @@ def top_customers_by_revenue(lines: DataFrame, n: int = 20) -> DataFrame:
     per_customer = (valued_lines(lines)
                     .where(F.col("CustomerID").isNotNull())
                     .groupBy("CustomerID")
-                    .agg(_money("line_value").alias("revenue"))
+                    .agg(text.exact_sum("line_value").alias("revenue"))
                     .where(F.col("revenue").isNotNull()))
     order = [F.col("revenue").desc(), F.col("CustomerID").asc()]
     top = per_customer.orderBy(*order).limit(n)
@@ -130,7 +147,7 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
             .where(F.col("InvoiceNo").isNotNull())
             .groupBy("InvoiceNo")
             .agg(F.count(F.lit(1)).alias("lines"),
-                 _money("line_value").alias("total"),
+                 text.exact_sum("line_value").alias("total"),
                  F.countDistinct("CustomerID").alias("customers"),
                  F.countDistinct("Country").alias("countries"))
             .withColumn("cancelled", F.col("InvoiceNo").startswith("C")))
@@ -164,10 +181,9 @@ GROUP BY Country
 
 def stock_avg_unit_price(lines: DataFrame) -> DataFrame:
     """Mean clean unit price per stock code, ordered by code with NULL first."""
-    whole, after = text.exact_parts("UnitPrice")
-    return (lines.withColumn("p", F.when(whole.isNotNull(), F.struct(whole.alias("units"), after.alias("parts"))))
+    return (lines.withColumn("__price", text.trimmed("UnitPrice")).withColumn("p", text.exact_product(F.lit("1"), F.col("__price")))
             .groupBy("StockCode")
-            .agg((_money("p") / F.count("p")).alias("avg_unit_price"))
+            .agg((text.exact_sum("p") / F.count("p")).alias("avg_unit_price"))
             .orderBy(F.col("StockCode").asc_nulls_first()))
 
 
@@ -368,6 +384,10 @@ def run_retail_lines_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return partition_by_invoice_month(read_table(spark, folder, "retail_lines"), fresh_path(spark, "retail-by-month"))
 
 
+def run_revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_subtotals(read_table(spark, folder, "retail_lines"))
+
+
 def run_monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_revenue_by_country(read_table(spark, folder, "retail_lines"))
 
