@@ -8,11 +8,12 @@ import duckdb
 import pytest
 
 from tests.conftest import TABLES, as_bag
-from tidewater.plans import activity, cases, customers, employees, orders, retail, shop, streams, words
+from tidewater.plans import activity, cases, customers, employees, orders, retail, sales_mart, shop, streams, words
 
 JOBS = [
     (retail.run_revenue_by_country, retail.REVENUE_BY_COUNTRY_SQL),
     (retail.run_monthly_revenue_by_country, retail.MONTHLY_REVENUE_BY_COUNTRY_SQL),
+    (retail.run_revenue_subtotals, retail.REVENUE_SUBTOTALS_SQL),
     (retail.run_top_customers_by_revenue, retail.TOP_CUSTOMERS_BY_REVENUE_SQL),
     (retail.run_invoice_totals, retail.INVOICE_TOTALS_SQL),
     (retail.run_cancellation_rate_by_country, retail.CANCELLATION_RATE_BY_COUNTRY_SQL),
@@ -48,6 +49,7 @@ JOBS = [
     (orders.run_order_partition_replay, orders.ORDER_PARTITION_REPLAY_SQL),
     (orders.run_order_message_validation, orders.ORDER_MESSAGE_VALIDATION_SQL),
     (orders.run_order_redelivery_dedup, orders.ORDER_REDELIVERY_DEDUP_SQL),
+    (sales_mart.run_order_sales_mart, sales_mart.ORDER_SALES_MART_SQL),
     (orders.run_furniture_room_lookup, orders.FURNITURE_ROOM_LOOKUP_SQL),
     (streams.run_order_decode_low_latency, orders.ORDER_DECODE_LOW_LATENCY_SQL),
     (streams.run_order_hourly_revenue, orders.ORDER_HOURLY_REVENUE_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.session import fresh_path
 from tidewater.sources.topics import stream_stored_topic
 from tidewater.streaming import topics as st
+from tidewater.streaming.percentiles import run_live_percentiles
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -35,6 +36,11 @@ def run_live_average_price_updates(spark: SparkSession, folder: str) -> DataFram
     return st.run_live_average_price(_orders(spark, folder), *_paths(spark, "live-average-price"))[1]
 
 
+def run_live_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    base = fresh_path(spark, "price-percentiles")
+    return run_live_percentiles(_orders(spark, folder), f"{base}/out", f"{base}/memory", f"{base}/checkpoint")
+
+
 def run_order_decode_low_latency(spark: SparkSession, folder: str) -> DataFrame:
     return st.run_appended(st.low_latency_decode(_orders(spark, folder)), *_paths(spark, "orders-decoded"))
 

@@ -51,11 +51,14 @@ GROUP BY arrival_file, word
 """
 
 
+def unicode_words(lines: DataFrame) -> DataFrame:
+    """One row per word: maximal runs of characters that are not Unicode white space."""
+    return lines.select(F.explode(F.split(F.col("value"), UNICODE_SPACE, -1)).alias("word")).where(F.col("word") != "")
+
+
 def top_words(lines: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words (white-space separated), ranked; ties by word."""
-    words = (lines.select(F.explode(F.split(F.col("value"), UNICODE_SPACE, -1)).alias("word"))
-             .where(F.col("word") != ""))
-    counts = words.groupBy("word").count()
+    counts = unicode_words(lines).groupBy("word").count()
     ranked = ranked_top(counts, n, [F.col("count").desc(), F.col("word").asc()])
     return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "count")
 

@@ -173,7 +173,7 @@ def _totals_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame
 
 
 def export_salary_changes(messages: DataFrame, changelog: str, state: str, checkpoint: str,
-                          publish=None, processing_time: str | None = None) -> DataFrame:
+                          publish=None, processing_time: str | None = None, order: list[str] = LOG_ORDER) -> DataFrame:
     """Stream the department mean salary after every message, batch by batch, in the JVM.
 
     For each micro-batch: decode, continue the running means from the
@@ -181,7 +181,8 @@ def export_salary_changes(messages: DataFrame, changelog: str, state: str, check
     one row per department), write the batch's changes to the changelog
     (an atomic per-batch folder), hand them to ``publish``, and store the new
     totals.  A replayed batch reads the totals stored before it, so it
-    reproduces the same changes.  Batches must arrive in log order.
+    reproduces the same changes.  Messages count when they arrive: those of one batch
+    in ``order``, and none is late.  The means follow the log if batches arrive in log order.
     Returns the changelog read back.
     """
     from tidewater.operators.running import running_mean
@@ -193,12 +194,12 @@ def export_salary_changes(messages: DataFrame, changelog: str, state: str, check
         rows = (decode_employees(batch, keep=LOG_ORDER).where(F.col("department").isNotNull())
                 .select(*LOG_ORDER, "department", "salary"))
         start = _totals_before(spark, state, batch_id)
-        changes = (running_mean(rows, "department", "salary", LOG_ORDER, name="avg_salary", start=start)
+        changes = (running_mean(rows, "department", "salary", order, name="avg_salary", start=start)
                    .select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
                            "department", "avg_salary"))
         write_changes(changes, batch_id)
         if publish is not None:
-            publish(spark.read.parquet(f"{changelog}/{BATCH_COLUMN}={batch_id}"))
+            publish(read_output(spark, f"{changelog}/{BATCH_COLUMN}={batch_id}", StructType.fromDDL(CHANGE_SCHEMA)))
         totals = rows.groupBy("department").agg(F.sum("salary").alias("s"), F.count("salary").alias("c"))
         if start is not None:
             totals = totals.join(start, "department", "full")
