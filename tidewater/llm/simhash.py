@@ -2,7 +2,7 @@
 
 A fingerprint bit is set if it is set in over half the hashes of the text's word
 shingles.  Each fingerprint becomes a point: the number of set bits in each of its
-16 segments.  Points are never farther apart, by the sum of their differences, than the
+32 segments.  Points are never farther apart, by the sum of their differences, than the
 fingerprints are in bits.  So two fingerprints that differ in two bits at most have
 points within two steps, and some cell of the grid within one step of both.  Every
 fingerprint visits the cells within one step of its point; those that meet no other
@@ -26,7 +26,7 @@ from tidewater.llm.components import components
 from tidewater.llm.scratch import saved
 
 SEED = 42
-SEGMENTS, SEGMENT_BITS = 16, 4
+SEGMENTS, SEGMENT_BITS = 32, 2
 #: Shingles whose bits are counted at once.
 CHUNK = 1 << 14
 
@@ -53,15 +53,18 @@ def fingerprint(text: str | None, k: int = 3) -> int:
 def _visited_cells(values: DataFrame) -> DataFrame:
     """The cell of each fingerprint's point and those one step away: (value, cell).
 
-    A cell is the counts of all segments, packed into a long of 3 bits each.
+    A cell is the counts of all segments, packed into a long: each has one of ``SEGMENT_BITS + 1`` values.
     """
-    counts = (F.bit_count(F.shiftrightunsigned("value", SEGMENT_BITS * s).bitwiseAND((1 << SEGMENT_BITS) - 1)) for s in range(SEGMENTS))
-    point = sum((c.cast("long") * (1 << 3 * s) for s, c in enumerate(counts)), F.lit(0).cast("long"))
-    steps = values.select("value", point.alias("point"), F.explode(F.sequence(F.lit(-SEGMENTS), F.lit(SEGMENTS))).alias("step"))
-    count = F.expr("shiftright(point, 3 * (abs(step) - 1)) & 7L")
-    inside = F.when(F.col("step") > 0, count < SEGMENT_BITS).when(F.col("step") < 0, count > 0).otherwise(True)
-    return steps.where(inside).select("value", F.expr(
-        "point + CASE WHEN step = 0 THEN 0L WHEN step > 0 THEN shiftleft(1L, 3 * (step - 1)) ELSE -shiftleft(1L, 3 * (-step - 1)) END").alias("cell"))
+    count = lambda shift: F.bit_count(F.expr(f"shiftrightunsigned(value, {shift})").bitwiseAND((1 << SEGMENT_BITS) - 1))
+    units = [(SEGMENT_BITS + 1)**s for s in range(SEGMENTS)]
+    point = sum((count(SEGMENT_BITS * s).cast("long") * unit for s, unit in enumerate(units)), F.lit(0).cast("long"))
+    moves = values.select("value", point.alias("point")).select(
+        "value", "point", F.explode(F.sequence(F.lit(-SEGMENTS), F.lit(SEGMENTS))).alias("step"))
+    held = count(f"{SEGMENT_BITS} * (abs(step) - 1)")
+    unit = F.element_at(F.array(*(F.lit(u).cast("long") for u in units)), F.greatest(F.abs("step"), F.lit(1)))
+    return moves.select("value", F.when(F.col("step") == 0, F.col("point")).when(
+        (F.col("step") > 0) & (held < SEGMENT_BITS), F.col("point") + unit).when(
+        (F.col("step") < 0) & (held > 0), F.col("point") - unit).alias("cell")).where("cell is not null")
 
 
 def _links(values: DataFrame) -> DataFrame:
