@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidewater.llm import (divergence, language, mixing, near_duplicates, neighbours, packing, quotes, ranked_search,
                            repeated_passages, simhash, sketches, url_rules, warc)
@@ -99,6 +101,12 @@ def test_sequences_join_pieces(documents):
     assert all(r.length == 64 for r in whole[:-1]) and all(len(r.ids) == 4 * r.length for r in whole)
 
 
+def test_very_long_white_space_is_packed(documents):
+    text = "a" + " " * 1_000_000 + "b" + "\n " * 20_000
+    pieces = packing.pack(documents((1, text, None, None)), tokenizer(), window=1 << 22).collect()
+    assert pieces[0].ids == np.array([*Tokenizer.from_file(tokenizer()).encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes()
+
+
 def test_globs_stay_in_their_part(spark):
     rules = [url_rules.Rule("b.org", "/x", False), url_rules.Rule("org", "/", True)]
     urls = ["http://a.b.org/xy", "http://c.com/b.org/x", "http://ab.org/x", "no url", None, "http://" + "a" * 90_000 + ".b.org/x?q"]

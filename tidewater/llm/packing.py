@@ -12,6 +12,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidewater.llm.scratch import saved
 
@@ -28,13 +30,15 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same for texts without two white-space characters in a row; it needs no look-ahead and is faster.
 SPLIT_SINGLE = SPLIT.replace(r"|\s+(?!\S)", "")
 SPACE_RUN = re.compile(r"\s\s")
+#: White space so long that the pattern runs out of memory on it.
+LONG_SPACE_RUN = re.compile(r"(?<!\s)\s{10000}")
 
 
 class Encoder:
     """Ids of a byte-level BPE from its ``tokenizers`` definition, as little-endian 32-bit integers."""
 
     def __init__(self, definition: str) -> None:
-        parsed = json.loads(definition)
+        parsed, self.definition = json.loads(definition), definition
         # Vocabularies write bytes as letters: printable ones as themselves, the others from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letters = {chr(b): b for b in plain} | {
@@ -45,11 +49,19 @@ class Encoder:
         self.general = tiktoken.Encoding("general", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
         self.single = tiktoken.Encoding("single", pat_str=SPLIT_SINGLE, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """Gives the same ids for any text, but takes longer."""
+        return Tokenizer.from_str(self.definition)
+
     def __call__(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
+        run = SPACE_RUN.search(text)
+        if run and LONG_SPACE_RUN.search(text):
+            ids = self.patient.encode(text, add_special_tokens=False).ids
+        elif any(s in text for s in self.special):
             ids = self.general.encode(text, allowed_special="all")
         else:
-            ids = (self.general if SPACE_RUN.search(text) else self.single).encode_ordinary(text)
+            ids = (self.general if run else self.single).encode_ordinary(text)
         return array("I", ids).tobytes()
 
 
