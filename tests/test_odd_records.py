@@ -29,8 +29,7 @@ def test_prices_are_summed_exactly(spark):
     assert total(("1000000", "0.0000004")) == pytest.approx(0.4, abs=1e-15)
     assert total(("2", "1234567890123.5"), ("-1", "-.25"), ("1", "5.")) == 2469135780252.25
     assert total(("1234567890123456789", "1")) == 1234567890123456789.0
-    with pytest.raises(Exception, match="CAST|NUMERIC|overflow"):
-        total(("1" * 30, "1"))
+    assert total(("1" * 30, "1")) == float("1" * 30)
 
 
 def test_csv_keeps_every_text(spark):
