@@ -9,14 +9,16 @@ import random
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import as_bag
 from tests.test_streaming import BASE_NS, MINUTE_NS, fresh, land_json
-from tidewater.plans import employees, periods, sales_mart
+from tidewater.plans import employee_table, employees, periods, sales_mart
 from tidewater.sources.topics import TOPIC_SCHEMA, stream_stored_topic
 from tidewater.sources.warehouse import scratch_warehouse
 from tidewater.streaming import activity, sessions, topics, trends
+from tidewater.streaming.compaction import SNAPSHOTS
 from tidewater.streaming.percentiles import run_live_percentiles
 from tidewater.streaming.redeliveries import run_without_redeliveries
 from tidewater.streaming.words import line_stream
@@ -135,6 +137,63 @@ def test_salary_changes_in_order_of_arrival(spark):
         assert sorted(json.loads(m.value).get("avg_salary", 0) for m in published) == [0, 7, 10, 15, 30]
 
 
+# ---------------------------------------------------------------- compacted table
+
+def test_lookups_do_not_notice_compactions(spark, monkeypatch):
+    rng = random.Random(5)
+    batches = [[(900 * day + k, k % 2, 100 * day + k, {"emp_id": rng.choice(("a", "b", "c", None)), "salary": rng.choice((None, k)), "new": rng.choice((True, None))})
+                for k in range(12)] for day in range(5)]
+    table = employee_table.employee_table(spark, fresh("compacted"))
+    store = lambda n: table.store(employee_table.as_changes(messages(spark, batches[n])), n)
+
+    def check(last):
+        expected = {}
+        for _, _, _, value in sorted((row for batch in batches[:last + 1] for row in batch), key=lambda r: r[:3]):
+            if value["emp_id"]:
+                record = expected.setdefault(value["emp_id"], {"salary": None, "new": None, "messages": 0})
+                record.update({field: v for field, v in value.items() if v is not None and field != "emp_id"}, messages=record["messages"] + 1)
+        got = employee_table.current_records(table).collect()
+        assert {r.emp_id: {"salary": r.salary, "new": r.new, "messages": r.messages} for r in got} == expected
+
+    assert employee_table.current_records(table).count() == 0
+    table.compact()
+    for n in range(3):
+        store(n)
+    check(2)
+    before = table.lookup()
+    table.compact()
+    check(2)
+    assert before.count() == len({v["emp_id"] for b in batches[:3] for *_, v in b} - {None})
+    # Batches that arrive again, before and after the snapshot that covers them.
+    store(1)
+    store(3)
+    store(3)
+    check(3)
+
+    # During a compaction a batch arrives again and a new one arrives; then the compaction breaks off.
+    write = table._write
+
+    def broken(rows, kind, number):
+        monkeypatch.setattr(table, "_write", write)
+        store(3)
+        store(4)
+        rows.write.parquet(f"{table.path}/{kind}/{number}_broken")
+        os.remove(f"{table.path}/{kind}/{number}_broken/_SUCCESS")
+        raise OSError
+
+    monkeypatch.setattr(table, "_write", broken)
+    with pytest.raises(OSError):
+        table.compact()
+    check(4)
+    table.compact()
+    check(4)
+    assert [number for number, _ in table._complete(SNAPSHOTS)] == [4, 2]
+    assert [r.emp_id for r in employee_table.current_records(table, ["b", "?"]).collect()] == ["b"]
+    # A batch that the snapshot passed over can't be added behind its back.
+    with pytest.raises(ValueError):
+        table.store(table.lookup(), -1)
+
+
 # ---------------------------------------------------------------- sketches kept by streams
 
 def test_trending_words_stay_in_their_bounds(spark):

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tests.conftest import TABLES, as_bag
-from tidewater.plans import activity, cases, customers, employees, orders, retail, sales_mart, shop, streams, words
+from tidewater.plans import activity, cases, customers, employee_table, employees, orders, retail, sales_mart, shop, streams, words
 
 JOBS = [
     (retail.run_revenue_by_country, retail.REVENUE_BY_COUNTRY_SQL),
@@ -72,6 +72,8 @@ JOBS = [
     (customers.run_product_affinity, customers.PRODUCT_AFFINITY_SQL),
     (cases.run_case_weekly_trend, cases.CASE_WEEKLY_TREND_SQL),
     (employees.run_employee_history, employees.EMPLOYEE_HISTORY_SQL),
+    (employee_table.run_employee_changelog_compaction, employee_table.EMPLOYEE_RECORDS_SQL),
+    (activity.run_activity_device_alignment, activity.DEVICE_ALIGNMENT_SQL),
 ]
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.asof import match_other_source
 from tidewater.plans import read_table
 
 
@@ -71,6 +72,33 @@ FROM activity_readings a JOIN lim USING (arrival_file) GROUP BY a.arrival_file
 """
 
 
+def align_devices(readings: DataFrame) -> DataFrame:
+    """Each reading beside the last earlier reading of the same user's other devices.
+
+    Copies of a reading are merged, with the largest value of each axis.  Readings without user,
+    device or time are left out.  The ``other_`` columns are null where no other device was heard before.
+    """
+    once = readings.where("User is not null and Device is not null and Creation_Time is not null").groupBy(
+        "User", "Device", "Index", "Creation_Time").agg(*[F.max(axis).alias(axis) for axis in "xyz"])
+    matched = match_other_source(once, key="User", time="Creation_Time", source="Device", rank="Index")
+    other = {"Device": "other_device", "Index": "other_index", "Creation_Time": "other_time", "x": "other_x", "y": "other_y", "z": "other_z"}
+    return matched.select(*once.columns, *[F.col(f"match.{column}").alias(name) for column, name in other.items()])
+
+
+DEVICE_ALIGNMENT_SQL = """
+WITH r AS (SELECT "User", Device, "Index", Creation_Time, MAX(x) AS x, MAX(y) AS y, MAX(z) AS z FROM activity_readings
+           WHERE "User" IS NOT NULL AND Device IS NOT NULL AND Creation_Time IS NOT NULL GROUP BY ALL),
+     best AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY "User", Device, Creation_Time ORDER BY "Index" DESC NULLS LAST) = 1),
+     devices AS (SELECT DISTINCT "User", Device AS other FROM r),
+     pairs AS (SELECT r.*, other FROM r LEFT JOIN devices d ON r."User" = d."User" AND r.Device <> other),
+     m AS (SELECT p.*, b.Device AS other_device, b."Index" AS other_index, b.Creation_Time AS other_time, b.x AS other_x, b.y AS other_y, b.z AS other_z
+           FROM pairs p ASOF LEFT JOIN best b ON p."User" = b."User" AND p.other = b.Device AND p.Creation_Time > b.Creation_Time)
+SELECT * EXCLUDE (other) FROM m
+QUALIFY row_number() OVER (PARTITION BY "User", Device, "Index", Creation_Time
+                           ORDER BY other_time DESC NULLS LAST, other_index DESC NULLS LAST, other_device DESC NULLS LAST) = 1
+"""
+
+
 def run_activity_axis_stats(spark: SparkSession, folder: str) -> DataFrame:
     return axis_stats(read_table(spark, folder, "activity_readings"))
 
@@ -81,3 +109,7 @@ def run_activity_label_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_activity_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     return late_readings(read_table(spark, folder, "activity_readings"))
+
+
+def run_activity_device_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    return align_devices(read_table(spark, folder, "activity_readings"))
