@@ -10,7 +10,8 @@ a smaller id.  Documents are cut into blocks by ranges of their id:
    occurrence.
 
 A block sends a run once however often it occurs, and gets one answer, so a passage
-found in a third of all documents costs no task more than any other.  Runs are
+found in a third of all documents costs no task more than any other.  Shards hold the runs of
+several blocks, and empty messages are left out, so there are never more messages than runs.  Runs are
 compared by 64-bit hashes: among ``n`` different runs, a false match has a
 probability of about ``n * n / 2**65``.
 """
@@ -21,6 +22,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,8 @@ from tidewater.llm.words import WordBlock, word_blocks
 
 #: Column that holds a document's block on the way.
 BLOCK = "_block"
+#: Blocks whose runs fit in one shard.
+BLOCKS_PER_SHARD = 8
 
 
 def remove_repeats(documents: DataFrame, length: int = 13, doc_id: str = "doc_id", text: str = "text",
@@ -43,6 +47,7 @@ def remove_repeats(documents: DataFrame, length: int = 13, doc_id: str = "doc_id
     documents = documents.drop("n_words", "n_removed")
     chars = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = int(chars // block_chars) + 1
+    shards = -(-blocks // BLOCKS_PER_SHARD)
     ids = documents.select(F.col(doc_id).cast("long").alias("id"))
     edges = np.array(ids.approxQuantile("id", [k / blocks for k in range(1, blocks)], 0.2 / blocks) if blocks > 1 else [])
 
@@ -56,9 +61,11 @@ def remove_repeats(documents: DataFrame, length: int = 13, doc_id: str = "doc_id
         runs = [b.windows(length)[0] for b in word_blocks(table[text])]
         seen = np.unique(np.concatenate(runs or [np.empty(0, np.uint64)]))
         # Hashes are sorted, so those of a shard lie together.
-        cuts = np.searchsorted(seen, np.array([(k << 64) // blocks for k in range(1, blocks)], np.uint64))
-        parts = [p.tobytes() for p in np.split(seen, cuts)]
-        return pa.table({"shard": pa.array(range(blocks), pa.int32()), BLOCK: table[BLOCK].combine_chunks().take(pa.array([0] * blocks)),
+        cuts = np.searchsorted(seen, np.array([(k << 64) // shards for k in range(1, shards)], np.uint64))
+        bounds = np.r_[0, cuts, len(seen)]
+        filled = np.flatnonzero(np.diff(bounds))
+        parts = [seen[bounds[k]:bounds[k + 1]].tobytes() for k in filled]
+        return pa.table({"shard": pa.array(filled, pa.int32()), BLOCK: table[BLOCK].combine_chunks().take(pa.array(np.zeros(len(filled), int))),
                          "runs": pa.array(parts, pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
@@ -67,8 +74,9 @@ def remove_repeats(documents: DataFrame, length: int = 13, doc_id: str = "doc_id
         # The first of equal hashes comes from the earliest block.
         again = np.ones(sum(map(len, runs)), bool)
         again[np.unique(np.concatenate(runs), return_index=True)[1]] = False
-        known = np.split(again, np.cumsum([len(r) for r in runs])[:-1])
-        return pa.table({BLOCK: table[BLOCK], "known": pa.array([r[k].tobytes() for r, k in zip(runs, known, strict=True)], pa.binary())})
+        known = [r[k].tobytes() for r, k in zip(runs, np.split(again, np.cumsum([len(r) for r in runs])[:-1]), strict=True)]
+        answers = pa.table({BLOCK: table[BLOCK], "known": pa.array(known, pa.binary())})
+        return answers.filter(pc.greater(pc.binary_length(answers["known"]), 0))
 
     def clean(table: pa.Table, answers: pa.Table) -> pa.Table:
         known = np.sort(np.frombuffer(b"".join(answers["known"].to_pylist()), np.uint64))
