@@ -71,6 +71,7 @@ JOBS = [
     (customers.run_customer_segments, customers.CUSTOMER_SEGMENTS_SQL),
     (customers.run_product_affinity, customers.PRODUCT_AFFINITY_SQL),
     (cases.run_case_weekly_trend, cases.CASE_WEEKLY_TREND_SQL),
+    (cases.run_continent_case_curve, cases.CONTINENT_CASE_CURVE_SQL),
     (employees.run_employee_history, employees.EMPLOYEE_HISTORY_SQL),
     (employee_table.run_employee_changelog_compaction, employee_table.EMPLOYEE_RECORDS_SQL),
     (activity.run_activity_device_alignment, activity.DEVICE_ALIGNMENT_SQL),

@@ -224,6 +224,43 @@ FROM a JOIN q ON a.location IS NOT DISTINCT FROM q.location
 """
 
 
+def continent_curve(reports: DataFrame) -> DataFrame:
+    """Total cases per continent for every calendar day, from locations that report on different days.
+
+    A location keeps its last total until it reports again.  So each report adds its difference from
+    the one before to the continent, and running sums over the days give the curve; no total
+    is copied to the days between.  ``reported`` counts the locations that reported on the day itself.
+    """
+    totals = (reports.where("continent is not null and location is not null")
+              .groupBy("continent", "location", text.iso_date("date").alias("date"))
+              .agg(F.max(text.count_text("total_cases")).alias("total")).where("date is not null and total is not null"))
+    before = F.lag("total").over(Window.partitionBy("continent", "location").orderBy("date"))
+    changes = (totals.withColumn("before", before).groupBy("continent", "date")
+               .agg(F.sum(F.col("total") - F.coalesce("before", F.lit(0))).alias("change"),
+                    F.count_if(F.col("before").isNull()).alias("new"), F.count("*").alias("reported")))
+    spans = changes.groupBy("continent").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    # One row per continent: all curves end on the latest day of any.
+    latest = F.max("last").over(Window.partitionBy())
+    days = spans.withColumn("last", latest).select("continent", F.explode(F.sequence("first", "last")).alias("date"))
+    so_far = Window.partitionBy("continent").orderBy("date")
+    return days.join(changes, ["continent", "date"], "left").select(
+        "continent", "date", F.sum("change").over(so_far).alias("total_cases"), F.sum("new").over(so_far).alias("locations"),
+        F.coalesce("reported", F.lit(0)).alias("reported"))
+
+
+CONTINENT_CASE_CURVE_SQL = f"""
+WITH t AS (SELECT continent, location, d, MAX(c) AS c
+           FROM (SELECT continent, location, {_SQL_DATE} AS d, {_sql_count('total_cases', False)} AS c FROM case_reports)
+           WHERE continent IS NOT NULL AND location IS NOT NULL AND d IS NOT NULL AND c IS NOT NULL GROUP BY ALL),
+     days AS (SELECT continent, CAST(unnest(generate_series(MIN(d), (SELECT MAX(d) FROM t), INTERVAL 1 DAY)) AS DATE) AS date FROM t GROUP BY continent),
+     places AS (SELECT DISTINCT continent, location FROM t),
+     grid AS (SELECT continent, location, date FROM days JOIN places USING (continent))
+SELECT g.continent, g.date, CAST(SUM(c) AS BIGINT) AS total_cases, COUNT(*) AS locations, COUNT(*) FILTER (WHERE d = g.date) AS reported
+FROM grid g ASOF JOIN t ON g.continent = t.continent AND g.location = t.location AND g.date >= t.d
+GROUP BY g.continent, g.date
+"""
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_case_coverage_by_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,3 +303,7 @@ def run_location_first_case_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_case_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_trend(read_table(spark, folder, "case_reports"))
+
+
+def run_continent_case_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return continent_curve(read_table(spark, folder, "case_reports"))
