@@ -18,12 +18,21 @@ from tidewater.llm.scratch import saved, use_text_batches
 LEAST_SCORE = 0.5
 
 
+def _own_columns(docs: DataFrame, *taken: str) -> dict[str, str]:
+    """Other names for columns of the documents that bear the name of an operator's result."""
+    return {name: f"own_{name}" for name in taken if name in docs.columns}
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out texts without letters or a clear language; fill in languages that are missing."""
+    """Leave out texts without letters or a clear language; fill in languages that are missing.
+
+    If no document has a language, none can be learned, and all are left out.
+    """
     use_text_batches(spark)
-    judged = language.identify(docs, language.fit(docs))
+    own = _own_columns(docs, "lang_pred", "score")
+    judged = language.identify(docs.withColumnsRenamed(own), language.fit(docs))
     return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+        "lang", F.coalesce("lang", "lang_pred")).select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +45,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; leave out documents that lose all their words."""
     use_text_batches(spark)
-    cleaned = repeated_passages.remove_repeats(docs)
+    own = _own_columns(docs, "n_words", "n_removed")
+    cleaned = repeated_passages.remove_repeats(docs.withColumnsRenamed(own))
     return cleaned.where("n_removed < n_words or n_words = 0").withColumn(
-        "n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+        "n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(
+        *[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
