@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import text
 from tidewater.plans import read_table
 
+# Executors get the matching function itself, so they need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRODUCT = ["CustomerID", "StockCode"]
 
 
