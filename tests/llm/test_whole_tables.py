@@ -166,6 +166,24 @@ def test_languages(spark, folder):
     assert len(right) > 200 and np.mean(right) > 0.97
 
 
+def digests_of(fingerprint: str) -> set[int]:
+    """All digests that a fingerprint gives away, with nothing left over."""
+    found = set()
+    for table in fingerprint.split(";"):
+        cells = [[0, 0, 0] if c == "-" else [int(c.split(":")[0]), *(int(x, 16) for x in c.split(":")[1:])] for c in table.split(" ")]
+        bits = (len(cells) // 3).bit_length() - 1
+        check = lambda digest: xxhash.xxh64_intdigest(digest.to_bytes(8, "little"), seed=42)
+        while single := next((c for c in cells if c[0] == 1 and check(c[1]) == c[2]), None):
+            digest = single[1]
+            found.add(digest)
+            for row in range(3):
+                bit = 3 * sum(range(2, bits)) + row * bits
+                cell = cells[row * 2**bits + (digest >> bit) % 2**bits]
+                cell[:] = cell[0] - 1, cell[1] ^ digest, cell[2] ^ check(digest)
+        assert not any(map(any, cells))
+    return found
+
+
 def test_fingerprints(spark, folder):
     docs = {d["doc_id"]: d["text"] or "" for d in rows(folder, "documents")}
     order = sorted(docs, reverse=True)
@@ -181,6 +199,9 @@ def test_fingerprints(spark, folder):
         assert r["near_next"] == pytest.approx(like(text, docs[after[i]]))
         assert prints.setdefault(text, r["fingerprint"]) == r["fingerprint"]
         assert prints.setdefault(edited, r["edited_fingerprint"]) == r["edited_fingerprint"]
+        own, other, following = map(digests_of, (r["fingerprint"], r["edited_fingerprint"], got[after[i]]["fingerprint"]))
+        assert r["near_edited"] == pytest.approx(len(own & other) / len(own | other))
+        assert r["near_next"] == pytest.approx(len(own & following) / len(own | following))
 
 
 def test_nearest_vectors(spark, folder):

@@ -7,8 +7,11 @@ the cells of two versions cancels what they share; cells left with a single dige
 it away, which frees others, until all differing digests are known.  If some cells
 stay tangled, larger tables are tried.
 
-All steps are DataFrame expressions.  Long texts are compared in parts of few
+All steps are DataFrame expressions.  Long texts are handled in parts of few
 digests, so the work grows in proportion to the number of paragraphs.
+
+A fingerprint holds, for each part, the smallest table that gives away all of its digests.
+Two fingerprints are thus enough to compute the likeness of their texts.
 """
 
 from __future__ import annotations
@@ -18,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.scratch import saved
 
-#: Cells in a row of the tables, tried in this order.
-WIDTHS = (4, 8, 16, 32)
-#: Digests in a part of a comparison, about.
+#: Cells in a row of the tables, tried in this order: powers of two from 4 to 64.
+WIDTHS = (4, 8, 16, 32, 64)
+#: Digests in a part of a text or a comparison, about.
 PART = 6
 
 
@@ -30,9 +33,15 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def _in_cell(digest: Column, cell: Column, width: int) -> Column:
-    """Whether a digest belongs to a cell, numbered through all three rows."""
+    """Whether a digest belongs to a cell, numbered through all three rows.
+
+    Every row of every width has bits of the digest to itself, so digests that
+    meet in all rows of one table part in the next.
+    """
+    bits = width.bit_length() - 1
+    used = 3 * sum(range(2, bits))
     row = F.floor(cell / width).cast("int")
-    return F.pmod(F.call_function("shiftrightunsigned", digest, row * 20), F.lit(width)) == cell % width
+    return F.pmod(F.call_function("shiftrightunsigned", digest, row * bits + used), F.lit(width)) == cell % width
 
 
 def _combined(digests: Column, value) -> Column:
@@ -52,9 +61,34 @@ def _bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest table as text: count and digests of every cell."""
-    return F.array_join(F.transform(cells(digests, WIDTHS[0]), lambda c: F.concat(c["n"].cast("string"), F.lit(":"), F.hex(c["ids"]))), " ")
+def table_text(digests: Column) -> Column:
+    """The smallest table that gives away all of some digests, as text.
+
+    Cells are ``count:digests:checks`` with hexadecimal digits, empty ones ``-``.
+    """
+    none = F.array().cast("array<bigint>")
+    tables = [F.when(differing(digests, none, w).isNotNull(), cells(digests, w)) for w in WIDTHS[:-1]]
+    return F.array_join(F.transform(F.coalesce(*tables, cells(digests, WIDTHS[-1])), lambda c: F.when(c["n"] == 0, "-").otherwise(
+        F.concat_ws(":", c["n"], F.hex(c["ids"]), F.hex(c["checks"])))), " ")
+
+
+def fingerprints(texts: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """Fingerprints of some columns of digests: (key, *names).
+
+    The tables of all parts in order, with ``;`` between them.  Equal sets of digests have
+    equal fingerprints.  Rows are dealt by key once; both groupings keep to that.
+    """
+    versions = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("digests")) for name in names]))
+    items = texts.select(key, *names).repartition(key).select(key, versions.alias("version")).select(
+        key, "version.name", (F.floor(F.size("version.digests") / PART) + 1).alias("parts"), F.explode("version.digests").alias("digest"))
+    tables = items.groupBy(key, "name", _part("digest", "parts").alias("part")).agg(table_text(F.collect_list("digest")).alias("table"))
+    whole = lambda name: F.array_join(F.transform(F.array_sort(F.collect_list(
+        F.when(F.col("name") == name, F.struct("part", "table")))), lambda x: x["table"]), ";")
+    return tables.groupBy(key).agg(*[whole(name).alias(name) for name in names])
+
+
+def _part(digest: str, parts: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit("part"), digest), parts)
 
 
 def differing(left: Column, right: Column, width: int) -> Column:
@@ -78,7 +112,8 @@ def differing(left: Column, right: Column, width: int) -> Column:
                 F.struct(F.transform(state["table"], rest).alias("table"), F.concat(state["found"], found).alias("found")))
         return _bound(single, without)
 
-    done = F.aggregate(F.sequence(F.lit(1), F.lit(2 * width)), F.struct(table.alias("table"), none.alias("found")), peel)
+    turns = F.least(F.lit(2 * width), F.size(left) + F.size(right))
+    done = F.aggregate(F.sequence(F.lit(1), turns), F.struct(table.alias("table"), none.alias("found")), peel)
     tangled = lambda state: F.exists(state["table"], lambda c: (c["n"] != 0) | (c["ids"] != 0) | (c["checks"] != 0))
     return _bound(done, lambda state: F.when(~tangled(state), F.transform(state["found"], lambda x: x["ids"])))
 
@@ -86,13 +121,14 @@ def differing(left: Column, right: Column, width: int) -> Column:
 def likeness(pairs: DataFrame, keys: list[str], left: str, right: str) -> DataFrame:
     """Shared share of two digest arrays for each row: (*keys, likeness), 1 for equal sets.
 
-    ``keys`` identify a row.  Digests that no table gives away are compared directly.
+    ``keys`` identify a row.  Digests that no table gives away, less than one part in a
+    billion, are compared directly.
     """
     parts = F.floor((F.size(left) + F.size(right)) / PART).cast("int") + 1
     item = lambda name, side: F.transform(name, lambda x: F.struct(F.lit(side).alias("side"), x.alias("digest")))
     items = pairs.select(*keys, parts.alias("parts"), F.explode(F.concat(item(left, 0), item(right, 1))).alias("item"))
     of = lambda side: F.collect_list(F.when(F.col("item.side") == side, F.col("item.digest")))
-    part = items.groupBy(*keys, F.pmod(F.xxhash64(F.lit("part"), "item.digest"), "parts").alias("part")).agg(
+    part = items.groupBy(*keys, _part("item.digest", "parts").alias("part")).agg(
         of(0).alias("left"), of(1).alias("right"))
     direct = F.concat(F.array_except("left", "right"), F.array_except("right", "left"))
     different = F.size(F.coalesce(*[differing(F.col("left"), F.col("right"), w) for w in WIDTHS], direct))
@@ -140,6 +176,7 @@ def compare_with_edits(documents: DataFrame, doc_id: str = "doc_id", text: str =
         F.struct(F.lit("near_next").alias("name"), F.col("next").alias("other")))).alias("version")).select("id", "own", "version.*")
     near = likeness(compared, ["id", "name"], "own", "other").groupBy("id").agg(
         *[F.max(F.when(F.col("name") == name, F.col("likeness"))).alias(name) for name in ("near_edited", "near_next")])
-    return facts.join(near, "id").select(
-        F.col("id").alias(doc_id), "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"), "near_edited", "near_next")
+    prints = fingerprints(facts, "id", ["own", "edited"])
+    return facts.select("id", "n_chars", "edited_sha256").join(near, "id").join(prints, "id").select(
+        F.col("id").alias(doc_id), "n_chars", "edited_sha256", F.col("own").alias("fingerprint"),
+        F.col("edited").alias("edited_fingerprint"), "near_edited", "near_next")
