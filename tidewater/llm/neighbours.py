@@ -4,7 +4,7 @@ The trees are fitted on a bounded sample: each node splits at the median of the
 projections on the line between two random vectors.  Every vector is then put into one
 leaf of each tree.  A query walks all trees through one priority queue, always going on at
 the node whose split lies closest, until it has visited enough leaves; there its
-exact distances decide.
+exact distances decide.  A candidate that it meets in several trees is compared in the first.
 """
 
 from __future__ import annotations
@@ -54,6 +54,17 @@ class Forest:
                 node[:] = 2 * node + 1 + right
         return out
 
+    def numbers(self, leaves: np.ndarray) -> np.ndarray:
+        """Leaves counted from 0."""
+        return leaves - (2**self.depth - 1)
+
+    def marks(self, found: list[tuple[int, int]]) -> np.ndarray:
+        """Which leaves were found: (tree, leaf number)."""
+        out = np.zeros((len(self.lines), 2**self.depth), bool)
+        trees, leaves = np.array(found).T
+        out[trees, self.numbers(leaves)] = True
+        return out
+
     def search(self, query: np.ndarray, visits: int) -> list[tuple[int, int]]:
         """(tree, leaf) of the most promising leaves of all trees."""
         gaps = self.lines @ query - self.splits
@@ -69,14 +80,22 @@ class Forest:
         return found
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 12, visits: int = 110, leaf_rows: int = 400,
+def first_met(tree: int, leaves: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which members of a leaf of ``tree`` a query has not met in an earlier tree.
+
+    ``leaves`` are the members' leaf numbers (member, tree), ``marks`` the query's leaves (tree, leaf number).
+    """
+    return ~marks[np.arange(tree), leaves[:, :tree]].any(axis=1)
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 12, visits: int = 184, leaf_rows: int = 100,
             sample_rows: int = 50_000, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors found for each query, but not itself: (query_id, rank, vec_id, score).
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller id.
     Vectors that are null, zero, or of another length than most, or that hold null or
     non-finite numbers take no part, nor do rows without an id.  ``sample_rows`` bounds what
-    the trees are fitted on; all vectors are indexed.
+    the trees are fitted on, and the members and the queries that meet in one task; all vectors are indexed.
     """
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     whole = lambda df: df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(
@@ -93,6 +112,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 12
     forest = Forest.fit(np.array(sample.tolist(), np.float32).reshape(-1, length), trees, leaf_rows)
     # Leaves of a table larger than the sample are split into blocks of about the sample's size.
     blocks = -(-total // sample_rows)
+    # Queries are split likewise, and each share of them meets all members.
+    shares = max(1, -(-asked.count() // sample_rows))
 
     # Of equal vectors, only the first ids can be among the nearest.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -105,38 +126,44 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 12
         for whole_batch in batches:
             for low in range(0, whole_batch.num_rows, 1000):
                 batch = whole_batch.slice(low, 1000)
-                ids = batch.column("id").to_numpy()
-                for tree, leaf in enumerate(forest.leaves(rows(batch).astype(np.float32))):
+                ids, leaves = batch.column("id").to_numpy(), forest.leaves(rows(batch).astype(np.float32))
+                places = pa.array([row.tobytes() for row in forest.numbers(leaves).T.astype(np.int32)], pa.binary())
+                for tree, leaf in enumerate(leaves):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(ids), tree)), pa.array(leaf), pa.array(ids % blocks), batch.column("id"), batch.column("vector")], names)
+                        [pa.array(np.full(len(ids), tree)), pa.array(leaf), pa.array(ids % blocks), batch.column("id"), batch.column("vector"), places], names)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, query in enumerate(rows(batch)):
-                found = np.array(forest.search(query.astype(np.float32), visits)).repeat(blocks, axis=0)
+                leaves = forest.search(query.astype(np.float32), visits)
+                found, places = np.array(leaves).repeat(blocks, axis=0), np.packbits(forest.marks(leaves)).tobytes()
                 at = pa.array(np.full(len(found), i))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.arange(len(found)) % blocks),
-                     batch.column("id").take(at), batch.column("vector").take(at)], names)
+                     batch.column("id").take(at), batch.column("vector").take(at), pa.array([places] * len(found), pa.binary())], names)
 
-    names, leaf_key = ["tree", "leaf", "block", "id", "vector"], ["tree", "leaf", "block"]
-    placed = "tree long, leaf long, block long, id long, vector array<double>"
+    names, leaf_key = ["tree", "leaf", "block", "id", "vector", "places"], ["tree", "leaf", "block", "share"]
+    placed = "tree long, leaf long, block long, id long, vector array<double>, places binary"
 
     def score(members: pa.Table, visitors: pa.Table) -> pa.Table:
         out = [np.empty((0,), np.int64), np.empty((0,), np.int64), np.empty((0,), np.float64)]
         if len(members) and len(visitors):
             held, ids = members["vector"].combine_chunks().flatten().to_numpy().reshape(-1, length), members["id"].to_numpy()
-            parts = []
-            for query, own in zip(visitors["vector"].combine_chunks().flatten().to_numpy().reshape(-1, length), visitors["id"].to_numpy(), strict=True):
-                distance = np.sqrt(((held - query)**2).sum(axis=1))
-                best = np.lexsort((ids, distance))[:k + 1]
-                best = best[ids[best] != own][:k]
-                parts.append((np.full(len(best), own), ids[best], distance[best]))
+            leaves = np.frombuffer(b"".join(members["places"].to_pylist()), np.int32).reshape(len(ids), -1)
+            tree, parts = members["tree"][0].as_py(), []
+            asking = visitors["vector"].combine_chunks().flatten().to_numpy().reshape(-1, length)
+            for query, own, places in zip(asking, visitors["id"].to_numpy(), visitors["places"], strict=True):
+                marks = np.unpackbits(np.frombuffer(places.as_py(), np.uint8), count=trees * 2**forest.depth).reshape(trees, -1).astype(bool)
+                new = np.flatnonzero(first_met(tree, leaves, marks) & (ids != own))
+                distance = np.sqrt(((held[new] - query)**2).sum(axis=1))
+                best = np.lexsort((ids[new], distance))[:k]
+                parts.append((np.full(len(best), own), ids[new][best], distance[best]))
             out = [np.concatenate(p) for p in zip(*parts, strict=True)]
         return pa.table(out, names=["query_id", "vec_id", "score"])
 
-    found = (different.mapInArrow(index, placed).groupBy(*leaf_key)
-             .cogroup(asked.mapInArrow(visit, placed).groupBy(*leaf_key)).applyInArrow(score, "query_id long, vec_id long, score double"))
+    members = different.mapInArrow(index, placed).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    visitors = asked.mapInArrow(visit, placed).withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int"))
+    found = (members.groupBy(*leaf_key).cogroup(visitors.groupBy(*leaf_key)).applyInArrow(score, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
