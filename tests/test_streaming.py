@@ -92,6 +92,28 @@ def test_dedup_drops_repeats_and_late_rows(spark):
     assert got == {"a": 2, "b": 1}
 
 
+def test_late_rows_do_not_depend_on_the_files_of_a_batch(spark):
+    batches = [
+        [reading(0, 10, "a"), reading(1, 14, "b")],
+        [reading(2, 50, "a"), reading(0, 10, "a")],             # a repeat, late by now
+        [reading(3, 3, "b"), reading(4, 16, "c"), reading(5, 49.99, "a")],
+        [reading(6, 120, "a")],
+    ]
+    landing, out = fresh("together"), fresh("together-out")
+    land_json(landing, batches)
+
+    def stream(delay):
+        readings = act.reading_stream(spark, landing, act.LANDED_SCHEMA, files_per_trigger=3)
+        return act.with_late_limit(readings, act.late_limits(spark, landing, delay))
+
+    users = act.run_complete(act.dedup_user_counts(stream("5 seconds")), f"{out}/u", f"{out}/cu").collect()
+    assert {r.User: r["count"] for r in users} == {"a": 4, "b": 1}
+    counts = act.window_counts(stream("30 minutes"), "10 minutes", "5 minutes", watermark="30 minutes")
+    closed = act.run_append(counts, f"{out}/w", f"{out}/cw").collect()
+    epoch = datetime.datetime(2024, 3, 4)
+    assert {(r.window_start - epoch).total_seconds() / 60: r["count"] for r in closed} == brute_closed_windows(batches)
+
+
 def test_restart_from_checkpoint_keeps_state(spark):
     landing, out = fresh("resume"), fresh("resume-out")
     first = [[reading(i, i) for i in range(5)], [reading(10 + i, 12 + i) for i in range(3)]]

@@ -41,20 +41,24 @@ def label_count(readings: DataFrame) -> DataFrame:
 ACTIVITY_LABEL_COUNT_SQL = "SELECT COUNT(*) AS labels FROM (SELECT DISTINCT gt FROM activity_readings)"
 
 
-def late_readings(readings: DataFrame, delay_minutes: int = 30) -> DataFrame:
-    """Per landing file: rows, and rows at or behind (latest earlier event time - delay).
+def late_limits(readings: DataFrame, delay_us: int) -> DataFrame:
+    """Per landing file, the event time at or behind which its readings are late: (arrival_file, limit_us).
 
-    The cut-off of a file is the largest event time of all earlier
-    files, cut to milliseconds.  Files are few, so the running maximum runs
-    over a one-row-per-file summary; the readings are then joined to it.
+    That is the largest event time of all earlier files, cut to milliseconds, less the
+    delay; null for the first file.  Files are few, so the running maximum runs over a
+    one-row-per-file summary.
     """
-    micros = _event_micros()
-    per_file = readings.groupBy("arrival_file").agg(F.max(micros).alias("max_us"))
+    per_file = readings.groupBy("arrival_file").agg(F.max(_event_micros()).alias("max_us"))
     earlier = Window.orderBy("arrival_file").rowsBetween(Window.unboundedPreceding, -1)
-    cutoff = per_file.select(
+    return per_file.select(
         "arrival_file",
-        (F.floor(F.max("max_us").over(earlier) / 1000) * 1000 - F.lit(delay_minutes * 60_000_000))
-        .cast("bigint").alias("limit_us"))
+        (F.floor(F.max("max_us").over(earlier) / 1000) * 1000 - F.lit(delay_us)).cast("bigint").alias("limit_us"))
+
+
+def late_readings(readings: DataFrame, delay_minutes: int = 30) -> DataFrame:
+    """Per landing file: rows, and rows at or behind (latest earlier event time - delay)."""
+    micros = _event_micros()
+    cutoff = late_limits(readings, delay_minutes * 60_000_000)
     late = F.coalesce(micros <= F.col("limit_us"), F.lit(False))
     return (readings.join(cutoff, "arrival_file")
             .groupBy("arrival_file")

@@ -15,10 +15,12 @@ the watermark passes it.  For very large state start the query inside
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tidewater.plans.activity import late_limits as limits_by_file
+from tidewater.session import shared_root
 from tidewater.streaming.runner import (SAME_BATCH_WATERMARK, drain, read_batches, read_latest_batch, read_output,
                                         session_settings, to_batch_folders, to_files)
 
@@ -29,6 +31,8 @@ READING_SCHEMA = StructType([
     StructField("User", StringType()), StructField("Model", StringType()),
     StructField("Device", StringType()), StructField("gt", StringType()),
 ])
+#: Readings with the number of the file they landed in, which is in the name of its folder.
+LANDED_SCHEMA = StructType([*READING_SCHEMA.fields, StructField("arrival_file", LongType())])
 READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
 
 
@@ -56,6 +60,33 @@ def with_event_time(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_time", F.timestamp_micros(F.expr("Creation_Time div 1000")))
 
 
+def late_limits(spark: SparkSession, landing: str, delay: str) -> DataFrame:
+    """Per landed file, the event time in microseconds at or behind which its readings are late.
+
+    Stored, so that a stream's micro-batches don't read the files again for it.
+    """
+    shared_root(spark)
+    delay_us = spark.range(1).select(F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {delay}"))).first()[0]
+    return limits_by_file(spark.read.schema(LANDED_SCHEMA).json(landing), delay_us).checkpoint()
+
+
+def with_late_limit(readings: DataFrame, limits: DataFrame) -> DataFrame:
+    """Give each landed reading the limit of its file, ``limit_us``.
+
+    A watermark only moves between micro-batches, so what is late would depend on how many files
+    a batch takes.  With the limit it doesn't, and a few large batches do instead of one for each file.
+    A file must not be split between batches.
+    """
+    return readings.join(F.broadcast(limits), "arrival_file")
+
+
+def _in_time(readings: DataFrame, time: Column) -> DataFrame:
+    """Without the rows whose ``time`` is at or behind the limit of their file, if they have one."""
+    if "limit_us" not in readings.columns:
+        return readings
+    return readings.where(F.coalesce(F.unix_micros(time) > F.col("limit_us"), F.lit(True)))
+
+
 # ---------------------------------------------------------------- queries
 
 def stair_readings(readings: DataFrame) -> DataFrame:
@@ -82,7 +113,8 @@ def window_counts(readings: DataFrame, size: str = "10 minutes", slide: str | No
     if watermark:
         timed = timed.withWatermark("event_time", watermark)
     window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    return (timed.groupBy(window.alias("window")).count()
+    placed = _in_time(timed.withColumn("window", window), F.col("window.end"))
+    return (placed.groupBy("window").count()
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "count"))
 
@@ -94,7 +126,7 @@ def dedup_user_counts(readings: DataFrame, delay: str = "5 seconds") -> DataFram
     remembered until the watermark passes them.
     """
     timed = with_event_time(readings).withWatermark("event_time", delay)
-    return timed.dropDuplicates(["User", "event_time"]).groupBy("User").count()
+    return _in_time(timed, F.col("event_time")).dropDuplicates(["User", "event_time"]).groupBy("User").count()
 
 
 # ---------------------------------------------------------------- runners
