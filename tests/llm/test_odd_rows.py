@@ -196,3 +196,8 @@ def test_search_of_odd_documents(spark, documents):
     got = ranked_search.search(index, items).collect()
     assert [(r.item_id, r["rank"], r.doc_id) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 1, 5), (1, 2, 8), (1, 3, 9)]
     assert ranked_search.search(ranked_search.build_index(documents()), items).count() == 0
+
+
+def test_shingles_of_all_documents_are_counted(documents):
+    some = documents(*[(i, f"a{i} b{i} c{i}", None, None) for i in range(40)]).selectExpr("doc_id AS id", "text")
+    assert near_duplicates._frequencies(some, 3, True).sum() == 40

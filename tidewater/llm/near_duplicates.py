@@ -40,8 +40,8 @@ from tidewater.llm.words import WordBlock, mix, run_hashes, word_blocks
 #: A prime, so that every shingle's order of the slots is an affine map.
 SLOTS = 127
 BANDS, ROWS = 25, 5
-#: Shingles are counted in this many cells (a power of 2), in one of so many documents.
-CELL_BITS, SAMPLE = 20, 8
+#: Two to this power is the number of cells in which shingles are counted.
+CELL_BITS = 20
 #: Longs in a set's row of odd counts.
 PARITY_LONGS = 16
 _U = np.uint64
@@ -97,7 +97,7 @@ def _cells(run: np.ndarray) -> np.ndarray:
 
 
 def _frequencies(documents: DataFrame, k: int, lower: bool) -> np.ndarray:
-    """About how often the shingles of each cell occur.  Only the speed depends on it."""
+    """In how many sets of all documents the shingles of each cell occur.  Rare ones come first where texts meet."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
@@ -106,8 +106,7 @@ def _frequencies(documents: DataFrame, k: int, lower: bool) -> np.ndarray:
         cell = np.flatnonzero(times)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(times[cell])], ["cell", "times"])
 
-    sample = documents.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).select("text")
-    counted = sample.mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
+    counted = documents.select("text").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
     out = np.zeros(1 << CELL_BITS, np.uint32)
     out[counted["cell"].to_numpy()] = np.minimum(counted["times"].to_numpy(), np.iinfo(np.uint32).max)
     return out
