@@ -9,8 +9,8 @@ deal with.
 State: distinct-index, running counts and windows without a watermark keep
 one entry per key for the life of the query, as their results require.
 The watermarked queries (closed windows, de-duplication) drop state once
-the watermark passes it.  For very large state start the query inside
-``session_settings(spark, ROCKSDB_STATE)`` (see :mod:`tidewater.streaming.runner`).
+the watermark passes it.  State is kept on local disk, in one partition for each core
+(see :func:`tidewater.streaming.runner.state_settings`).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tidewater.plans.activity import late_limits as limits_by_file
 from tidewater.session import shared_root
 from tidewater.streaming.runner import (SAME_BATCH_WATERMARK, drain, read_batches, read_latest_batch, read_output,
-                                        session_settings, to_batch_folders, to_files)
+                                        session_settings, state_settings, to_batch_folders, to_files)
 
 READING_SCHEMA = StructType([
     StructField("Index", LongType()), StructField("Arrival_Time", LongType()),
@@ -151,7 +151,8 @@ def run_complete(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 def run_update(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drain an update-mode query; return every batch's updated rows."""
-    drain(to_batch_folders(stream, out, "update"), checkpoint)
+    with session_settings(stream.sparkSession, state_settings(stream.sparkSession)):
+        drain(to_batch_folders(stream, out, "update"), checkpoint)
     return read_batches(stream.sparkSession, out, stream.schema)
 
 
