@@ -144,7 +144,7 @@ def run_append(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 def run_complete(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Drain a complete-mode query; return the result after the last batch."""
-    with session_settings(stream.sparkSession, SAME_BATCH_WATERMARK):
+    with session_settings(stream.sparkSession, SAME_BATCH_WATERMARK | state_settings(stream.sparkSession)):
         drain(to_batch_folders(stream, out, "complete"), checkpoint)
     return read_latest_batch(stream.sparkSession, out, stream.schema)
 
