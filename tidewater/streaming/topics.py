@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from tidewater.functions.payloads import decode_employees, decode_orders
 from tidewater.plans.employees import LOG_ORDER, latest_value_aggregates
 from tidewater.streaming.runner import (BATCH_COLUMN, drain, per_batch_folders, read_batches,
-                                        read_latest_batch, read_output, snapshot, to_batch_folders, to_files)
+                                        read_latest_batch, read_output, session_settings, snapshot, state_settings,
+                                        to_batch_folders, to_files)
 
 
 #: Epoch seconds of the first and the last second that a timestamp can hold.
@@ -78,7 +79,8 @@ def start_continuous(decoded: DataFrame, checkpoint: str, interval: str = "1 sec
 def run_live_average_price(stream: DataFrame, out: str, checkpoint: str, interval: str = "10 seconds"):
     """Emit changed averages every ``interval``; return (current table, per-trigger updates)."""
     prices = average_price(stream)
-    drain(to_batch_folders(prices, out, "update"), checkpoint, processing_time=interval)
+    with session_settings(stream.sparkSession, state_settings(stream.sparkSession)):
+        drain(to_batch_folders(prices, out, "update"), checkpoint, processing_time=interval)
     updates = read_batches(stream.sparkSession, out, prices.schema)
     return snapshot(updates, ["furniture"]), updates
 
@@ -105,7 +107,8 @@ def department_mean_salary(messages: DataFrame) -> DataFrame:
 def maintain(table: DataFrame, keys: list[str], changelog: str, checkpoint: str,
              processing_time: str | None = None) -> DataFrame:
     """Run an update-mode keyed table into a changelog; return its current snapshot."""
-    drain(to_batch_folders(table, changelog, "update"), checkpoint, processing_time=processing_time)
+    with session_settings(table.sparkSession, state_settings(table.sparkSession)):
+        drain(to_batch_folders(table, changelog, "update"), checkpoint, processing_time=processing_time)
     return snapshot(read_batches(table.sparkSession, changelog, table.schema), keys)
 
 
