@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.words import word_counts, word_counts_per_file
-from tidewater.streaming.runner import drain, per_batch_folders, read_batches, read_latest_batch, to_batch_folders
+from tidewater.streaming.runner import (drain, per_batch_folders, read_batches, read_latest_batch, session_settings,
+                                        state_settings, to_batch_folders)
 
 LINE_SCHEMA = "value string, arrival_file int"
 
@@ -34,7 +35,8 @@ def running_word_count(spark: SparkSession, landing: str, out: str, checkpoint:
                        files_per_trigger: int | None = 10, file_format: str = "json") -> DataFrame:
     """Cumulative count per space-separated word; the table after the last batch."""
     counts = word_counts(line_stream(spark, landing, files_per_trigger, file_format))
-    drain(to_batch_folders(counts, out, "complete"), checkpoint)
+    with session_settings(spark, state_settings(spark)):
+        drain(to_batch_folders(counts, out, "complete"), checkpoint)
     return read_latest_batch(spark, out, counts.schema)
 
 
