@@ -42,3 +42,9 @@ def test_every_stage_works_on_all_that_the_one_before_kept(spark, documents):
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_without_documents(spark, documents, name, stage):
     assert stage(spark, documents.limit(0), "").count() == 0
+
+
+def test_the_language_of_a_text_is_predicted_once(spark, documents):
+    """A filter on the prediction must not make a second one."""
+    plan = corpus_pipeline.keep_known_languages(spark, documents, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

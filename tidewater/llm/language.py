@@ -150,5 +150,6 @@ def identify(documents: DataFrame, model: LanguageModel | None, text: str = "tex
         return pd.DataFrame([(UNKNOWN, 0.0) if model is None or not t else model.predict(t) for t in texts], columns=["lang", "score"])
 
     readable = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
-    return documents.withColumn("lang_pred", predict(readable)).withColumns(
+    # So marked, a filter on the results stays behind them; moved before them, it would predict every text once more.
+    return documents.withColumn("lang_pred", predict.asNondeterministic()(readable)).withColumns(
         {"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang")})
